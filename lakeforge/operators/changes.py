@@ -17,16 +17,26 @@ from pyspark.sql.utils import AnalysisException
 from lakeforge.session import work_dir
 
 
-def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
+           null_safe: bool = False) -> DataFrame:
     """Replace target rows whose key is in ``source`` and insert the rest.
 
     A missing target is a first load.  NULL keys never match, so such rows
-    are kept on both sides.  ``source`` must hold one row per key.
+    are kept on both sides, unless ``null_safe`` makes NULL a key value of
+    its own.  ``source`` must hold one row per key.
     """
     if target is None:
         return source
     source = source.select(*target.columns) if set(target.columns) <= set(source.columns) else source
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    if null_safe:
+        s = source.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+        cond = None
+        for i, k in enumerate(keys):
+            c = target[k].eqNullSafe(s[f"__k{i}"])
+            cond = c if cond is None else cond & c
+        kept = target.join(s, cond, "left_anti")
+    else:
+        kept = target.join(source.select(*keys), list(keys), "left_anti")
     return kept.unionByName(source, allowMissingColumns=True)
 
 
@@ -132,7 +142,8 @@ def publish_partitions(spark: SparkSession, df: DataFrame, target_path: str,
 
 
 def merge_into_path(spark: SparkSession, source: DataFrame, target_path: str,
-                    keys: Sequence[str], partition_col: str | None) -> DataFrame:
+                    keys: Sequence[str], partition_col: str | None,
+                    null_safe: bool = False) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``target_path``.
 
     With a ``partition_col`` that is part of the key, only the partitions
@@ -152,7 +163,7 @@ def merge_into_path(spark: SparkSession, source: DataFrame, target_path: str,
         affected = target.join(touched, partition_col, "left_semi")
     else:
         affected = target
-    merged = upsert(affected.select(*cols), src, keys)
+    merged = upsert(affected.select(*cols), src, keys, null_safe)
     publish_partitions(spark, merged, target_path,
                        [partition_col] if partition_col else None, first_load=False)
     return spark.read.parquet(target_path)

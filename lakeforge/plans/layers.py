@@ -17,3 +17,23 @@ def promote_layer(spark: SparkSession, src_root: str, dst_root: str, tables: Ite
         fn(df).write.mode("overwrite").format(fmt).save(out)
         written.append(out)
     return written
+
+
+def convert_to_columnar(spark: SparkSession, src: str, dst: str, schema, header: bool = True,
+                        sep: str = ",") -> tuple[DataFrame, int]:
+    """Delimited text to Parquet with one load time for the run.
+
+    Values are read with the declared types and written unchanged (no
+    whitespace trimming; NULL stays NULL).  The written row count is
+    observed during the write itself, not by a second scan.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    rows = (spark.read.schema(schema).option("header", header).option("sep", sep)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(src))
+    obs = Observation("written")
+    out = rows.withColumn("loaded_at", F.current_timestamp()).observe(obs, F.count(F.lit(1)).alias("rows"))
+    out.write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst), int(obs.get["rows"])

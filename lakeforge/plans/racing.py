@@ -123,7 +123,7 @@ def load_dimension(spark: SparkSession, raw: DataFrame, feed: str, target_path:
     if feed == "races":
         w = w.partitionBy("race_year")
     w.parquet(target_path)
-    return spark.read.parquet(target_path)
+    return spark.read.parquet(target_path).select(*out.columns)
 
 
 # ---------------------------------------------------------------------------
