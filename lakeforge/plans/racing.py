@@ -206,6 +206,25 @@ RACE_RESULTS_COLUMNS = ["race_id", "driver_id", "race_year", "race_name", "race_
                         "points", "position", "file_date", "created_date"]
 
 
+def checked_dimensions(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Dimensions with a broadcast hint where their size is proven small.
+
+    Checking once lets a job that joins them many times (once per
+    delivery) skip repeated size checks; see :func:`_dim_join`.
+    """
+    from lakeforge.operators.joins import fits_broadcast
+    out = {k: (F.broadcast(v) if fits_broadcast(v) else v) for k, v in dims.items()}
+    out["_checked"] = True
+    return out
+
+
+def _dim_join(df: DataFrame, dims: dict, name: str, on, cols=None) -> DataFrame:
+    dim = dims[name] if cols is None else dims[name].select(*cols)
+    if dims.get("_checked"):
+        return df.join(dim, on, "inner")
+    return lookup(df, dim, on, "inner")
+
+
 def race_results(current: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Each current result joined (inner) to race, circuit, driver and team.
 
@@ -216,10 +235,11 @@ def race_results(current: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
                         "fastest_lap", F.col("time").alias("race_time"), "points", "position",
                         "file_date")
     rr = relational.dedupe(rr, ["race_id", "driver_id"], [F.col("file_date"), F.col("result_id")])
-    rr = lookup(rr, dims["races"].drop("race_day"), "race_id", "inner")
-    rr = lookup(rr, dims["circuits"], "circuit_id", "inner")
-    rr = lookup(rr, dims["drivers"], "driver_id", "inner")
-    rr = lookup(rr, dims["constructors"], "constructor_id", "inner")
+    rr = _dim_join(rr, dims, "races", "race_id",
+                   ["race_id", "race_year", "race_name", "race_date", "circuit_id"])
+    rr = _dim_join(rr, dims, "circuits", "circuit_id")
+    rr = _dim_join(rr, dims, "drivers", "driver_id")
+    rr = _dim_join(rr, dims, "constructors", "constructor_id")
     return rr.withColumn("created_date", F.current_timestamp()).select(
         *RACE_RESULTS_COLUMNS, "constructor_id")
 
@@ -251,10 +271,10 @@ def top_ten_points(delivery_rows: DataFrame, dims: dict[str, DataFrame],
                    cutoff: int = 10) -> DataFrame:
     """A delivery's top-ten finishes scored as ``cutoff + 1 - position``."""
     top = delivery_rows.filter(F.col("position").isNotNull() & (F.col("position") <= cutoff))
-    top = lookup(top, dims["races"].select("race_id", "race_year"), "race_id", "inner")
-    top = lookup(top, dims["drivers"].select("driver_id", "driver_name"), "driver_id", "inner")
-    top = lookup(top, dims["constructors"].select("constructor_id", F.col("team").alias("team_name")),
-                 "constructor_id", "inner")
+    top = _dim_join(top, dims, "races", "race_id", ["race_id", "race_year"])
+    top = _dim_join(top, dims, "drivers", "driver_id", ["driver_id", "driver_name"])
+    top = _dim_join(top, dims, "constructors", "constructor_id",
+                    ["constructor_id", F.col("team").alias("team_name")])
     return top.select("race_year", "team_name", "driver_id", "driver_name", "race_id",
                       "position", "points",
                       (F.lit(cutoff + 1) - F.col("position")).cast("int").alias("calculated_points"))
