@@ -9,12 +9,19 @@ group is therefore never solved by one task from its raw points.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HULL_BUCKETS = 16
 
+# Ship this module's functions to Python workers by value, so the grouped
+# hull step runs even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def monotone_chain(points: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Hull vertices counter-clockwise from the least (x, y); collinear points dropped.
@@ -45,19 +52,24 @@ def monotone_chain(points: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return hull
 
 
-def _hull_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+def _hull_rows(key, pdf: pd.DataFrame) -> pd.DataFrame:
     pts = list(zip(pdf["x"].astype("int64").tolist(), pdf["y"].astype("int64").tolist()))
     hull = monotone_chain(pts)
-    g = pdf["g"].iloc[0]
-    return pd.DataFrame({"g": [g] * len(hull), "i": list(range(len(hull))),
-                         "x": [p[0] for p in hull], "y": [p[1] for p in hull]})
+    g = key[0]
+    return pd.DataFrame({"g": pd.array([g] * len(hull), dtype="Int64"),
+                         "i": pd.array(range(len(hull)), dtype="int32"),
+                         "x": pd.array([p[0] for p in hull], dtype="int32"),
+                         "y": pd.array([p[1] for p in hull], dtype="int32")})
 
 
 def convex_hulls(points: DataFrame, group: str = "g", x: str = "x", y: str = "y",
                  buckets: int = HULL_BUCKETS) -> DataFrame:
-    """(group_key, hull array<struct<x, y>>) per group of integer points."""
+    """(group_key, hull array<struct<x, y>>) per group of integer points.
+
+    Points with a NULL coordinate are skipped; a NULL group key is a group.
+    """
     p = points.select(F.col(group).alias("g"), F.col(x).cast("int").alias("x"),
-                      F.col(y).cast("int").alias("y")).dropna()
+                      F.col(y).cast("int").alias("y")).dropna(subset=["x", "y"])
     ext = p.groupBy("g", "x").agg(F.min("y").alias("lo"), F.max("y").alias("hi"))
     cand = ext.select("g", "x", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("y"))
     schema = "g BIGINT, i INT, x INT, y INT"

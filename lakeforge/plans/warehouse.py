@@ -67,7 +67,7 @@ def convex_hulls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     li = table(spark, tables_dir, "lineitem").filter(F.col("l_partkey").isNotNull())
     pts = li.select(F.col("l_suppkey").alias("g"), F.col("l_quantity").cast("int").alias("x"),
                     F.pmod(F.col("l_partkey"), F.lit(1000)).cast("int").alias("y"))
-    return convex_hulls(pts.filter(F.col("g").isNotNull() & F.col("x").isNotNull()))
+    return convex_hulls(pts)
 
 
 # ---------------------------------------------------------------------------
