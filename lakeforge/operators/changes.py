@@ -121,8 +121,13 @@ def publish_partitions(spark: SparkSession, df: DataFrame, target_path: str,
 
     ``df`` may be computed from the target itself, so it is first written to
     a fresh staging folder below the shared checkpoint root and published
-    from there with dynamic partition overwrite.
+    from there with dynamic partition overwrite.  Rows are rebalanced on
+    the partition columns before each write: adaptive execution then writes
+    few files per partition folder while still splitting a very large
+    partition over several tasks.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     if first_load:
         w = df.write.mode("overwrite")
         if partition_by:
@@ -141,6 +146,28 @@ def publish_partitions(spark: SparkSession, df: DataFrame, target_path: str,
     w.parquet(target_path)
 
 
+#: Most partition values a merge lists explicitly to prune the target scan.
+MAX_PRUNED_PARTITIONS = 10_000
+
+
+def touched_partitions(target: DataFrame, source: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of ``target`` in the partitions that ``source`` holds.
+
+    The distinct partition values of the source (read with a bound) become
+    a literal filter, which Spark prunes at the scan; beyond the bound a
+    semi-join is used instead.
+    """
+    vals = [r[0] for r in source.select(partition_col).distinct()
+            .limit(MAX_PRUNED_PARTITIONS + 1).collect()]
+    if len(vals) > MAX_PRUNED_PARTITIONS:
+        return target.join(source.select(partition_col).distinct(), partition_col, "left_semi")
+    present = [v for v in vals if v is not None]
+    cond = F.col(partition_col).isin(present) if present else F.lit(False)
+    if len(present) < len(vals):
+        cond = cond | F.col(partition_col).isNull()
+    return target.filter(cond)
+
+
 def merge_into_path(spark: SparkSession, source: DataFrame, target_path: str,
                     keys: Sequence[str], partition_col: str | None,
                     null_safe: bool = False) -> DataFrame:
@@ -158,11 +185,7 @@ def merge_into_path(spark: SparkSession, source: DataFrame, target_path: str,
         return spark.read.parquet(target_path)
     cols = target.columns
     src = source.select(*cols)
-    if partition_col:
-        touched = src.select(partition_col).distinct()
-        affected = target.join(touched, partition_col, "left_semi")
-    else:
-        affected = target
+    affected = touched_partitions(target, src, partition_col) if partition_col else target
     merged = upsert(affected.select(*cols), src, keys, null_safe)
     publish_partitions(spark, merged, target_path,
                        [partition_col] if partition_col else None, first_load=False)

@@ -300,7 +300,7 @@ def merge_calculated(spark: SparkSession, scored: DataFrame, target_path: str) -
         changes.publish_partitions(spark, merged, target_path, ["race_id"], first_load=True)
     else:
         target = target.select(*CALCULATED_COLUMNS)
-        affected = target.join(scored.select("race_id").distinct(), "race_id", "left_semi")
+        affected = changes.touched_partitions(target, scored, "race_id")
         merged = changes.merge(affected, scored, keys, update, insert, now)
         changes.publish_partitions(spark, merged.select(*CALCULATED_COLUMNS), target_path,
                                    ["race_id"], first_load=False)

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-SHARED = ("current_results", "current_lap_times")
+SHARED = ("current_results", "current_lap_times", "results_history", "decoded_messages")
+#: Files that are job SQL but are also embedded by other jobs.
+EMBEDDED = ("results_as_of",)
 
 
 def _raw(name: str) -> str:
@@ -23,8 +25,9 @@ def _raw(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The SQL of one job, with shared definitions expanded."""
     text = _raw(name)
-    for shared in SHARED:
-        text = text.replace("{" + shared + "}", _raw(shared))
+    for _ in range(3):
+        for shared in SHARED + EMBEDDED:
+            text = text.replace("{" + shared + "}", _raw(shared))
     return text
 
 

@@ -137,28 +137,41 @@ def train_test_split_job(spark: SparkSession, tables_dir: str, seed: int = 42) -
     return ml.split(li, (0.5, 0.5), seed).select("l_orderkey", "l_linenumber", "split")
 
 
-def _split_frame(spark: SparkSession, tables_dir: str, cols: list[str], seed: int) -> DataFrame:
-    li = table(spark, tables_dir, "lineitem")
-    labelled = ml.split(li, (0.5, 0.5), seed)
-    return labelled.select(*cols, "split").dropna(subset=cols)
+def _with_split(df: DataFrame, seed: int) -> DataFrame:
+    """Keep an existing ``split`` column, else split whole rows 50/50 by seed."""
+    return df if "split" in df.columns else ml.split(df, (0.5, 0.5), seed)
 
 
-def linear_regression_fit_job(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    data = _split_frame(spark, tables_dir, ["l_extendedprice", "l_quantity"], seed)
-    data = data.select(F.col("l_extendedprice").alias("label"), F.col("l_quantity").alias("feature"),
-                       "split")
+def fit_and_score_linear(df: DataFrame, label: str, feature: str, seed: int = 42) -> DataFrame:
+    """Fit elastic net on the train rows (10 iterations, reg 0.3, mix 0.8), score the test rows."""
+    data = _with_split(df, seed).select(F.col(label).cast("double").alias("label"),
+                                        F.col(feature).cast("double").alias("feature"),
+                                        "split").dropna()
     vec = ml.assemble(data, ["feature"], "label")
     model = ml.fit_linear(vec.filter(F.col("split") == "train"))
     return ml.score(model, vec.filter(F.col("split") == "test"), ["label", "feature"])
 
 
-def regression_tree_fit_job(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    feats = ["l_quantity", "l_discount", "l_tax"]
-    data = _split_frame(spark, tables_dir, ["l_extendedprice", *feats], seed)
-    data = data.withColumnRenamed("l_extendedprice", "label")
-    vec = ml.assemble(data, feats, "label")
+def fit_and_score_tree(df: DataFrame, label: str, features: list[str], seed: int = 42) -> DataFrame:
+    """Fit a regression tree (depth 5, 32 bins) on the train rows, score the test rows."""
+    data = _with_split(df, seed).select(*[F.col(c).cast("double").alias(c) for c in features],
+                                        F.col(label).cast("double").alias("label"),
+                                        "split").dropna()
+    vec = ml.assemble(data, features, "label")
     model = ml.fit_tree(vec.filter(F.col("split") == "train"), max_depth=5, max_bins=32)
-    return ml.score(model, vec.filter(F.col("split") == "test"), [*feats, "label"])
+    return ml.score(model, vec.filter(F.col("split") == "test"), [*features, "label"])
+
+
+def linear_regression_fit_job(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Extended price on quantity, split exactly as :func:`train_test_split_job`."""
+    li = ml.split(table(spark, tables_dir, "lineitem"), (0.5, 0.5), seed)
+    return fit_and_score_linear(li, "l_extendedprice", "l_quantity", seed)
+
+
+def regression_tree_fit_job(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Extended price on quantity, discount and tax, split as :func:`train_test_split_job`."""
+    li = ml.split(table(spark, tables_dir, "lineitem"), (0.5, 0.5), seed)
+    return fit_and_score_tree(li, "l_extendedprice", ["l_quantity", "l_discount", "l_tax"], seed)
 
 
 # ---------------------------------------------------------------------------
