@@ -131,13 +131,22 @@ def load_dimension(spark: SparkSession, raw: DataFrame, feed: str, target_path:
 
 
 def process_fact(raw: DataFrame, feed: str, data_source: str | None = None,
-                 file_date=None) -> DataFrame:
+                 file_date=None, keep: Sequence[str] | None = None) -> DataFrame:
     """Rename a fact delivery, drop the status, dedupe it, and stamp it.
 
     Results collapse rows sharing (race, driver) to the greatest result id;
     other feeds collapse rows sharing the merge key (identical repeats count
     once).  ``file_date`` given here overrides the delivered column.
+    ``keep`` limits the value columns carried (keys are always kept), so a
+    report reads only the columns it uses.
     """
+    if keep is not None:
+        inverse = {v: k for k, v in FACT_RENAMES[feed].items()}
+        needed = set(FACT_KEYS[feed]) | {"file_date", *keep}
+        if feed == "results":
+            needed |= {"race_id", "driver_id", "result_id"}
+        raw = raw.select(*[c for c in raw.columns if FACT_RENAMES[feed].get(c, c) in needed
+                           or inverse.get(c, c) in needed])
     out = relational.rename(raw, FACT_RENAMES[feed])
     if feed == "results":
         out = out.drop("statusId")
@@ -160,13 +169,14 @@ def merge_fact_delivery(spark: SparkSession, raw_delivery: DataFrame, feed: str,
     return changes.merge_into_path(spark, src, target_path, FACT_KEYS[feed], "race_id")
 
 
-def current_state(raw: DataFrame, feed: str) -> DataFrame:
+def current_state(raw: DataFrame, feed: str, keep: Sequence[str] | None = None) -> DataFrame:
     """The processed fact table after applying every delivery in order.
 
     Equal by construction to running :func:`merge_fact_delivery` for each
     delivery ascending: per merge key, the newest delivery's row wins.
+    ``keep`` restricts the value columns (see :func:`process_fact`).
     """
-    per_delivery = process_fact(raw, feed)
+    per_delivery = process_fact(raw, feed, keep=keep)
     return relational.dedupe(per_delivery, FACT_KEYS[feed], [F.col("file_date")])
 
 

@@ -20,8 +20,9 @@ from lakeforge.session import work_dir
 from lakeforge.sources.tables import table
 
 
-def _current(spark: SparkSession, tables_dir: str, feed: str = "results") -> DataFrame:
-    return racing.current_state(table(spark, tables_dir, feed), feed)
+def _current(spark: SparkSession, tables_dir: str, feed: str = "results",
+             keep: list[str] | None = None) -> DataFrame:
+    return racing.current_state(table(spark, tables_dir, feed), feed, keep)
 
 
 def _runner(spark: SparkSession, tables_dir: str, name: str, stages) -> DeliveryRunner:
@@ -97,31 +98,31 @@ def dominant_team_trend_job(spark: SparkSession, tables_dir: str, top_n: int = 5
 
 def season_comparison_job(spark: SparkSession, tables_dir: str, season_a: int = 2019,
                           season_b: int = 2020) -> DataFrame:
-    return racing.season_comparison(_current(spark, tables_dir), table(spark, tables_dir, "races"),
+    return racing.season_comparison(_current(spark, tables_dir, keep=["points"]), table(spark, tables_dir, "races"),
                                     season_a, season_b)
 
 
 def distinct_drivers_per_season_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return racing.distinct_per_season(_current(spark, tables_dir), table(spark, tables_dir, "races"))
+    return racing.distinct_per_season(_current(spark, tables_dir, keep=["constructor_id"]), table(spark, tables_dir, "races"))
 
 
 def orphan_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return racing.orphan_results(_current(spark, tables_dir), table(spark, tables_dir, "races"),
+    return racing.orphan_results(_current(spark, tables_dir, keep=["constructor_id"]), table(spark, tables_dir, "races"),
                                  table(spark, tables_dir, "drivers"),
                                  table(spark, tables_dir, "constructors"))
 
 
 def missing_lap_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return racing.missing_lap_times(_current(spark, tables_dir),
-                                    _current(spark, tables_dir, "lap_times"))
+    return racing.missing_lap_times(_current(spark, tables_dir, keep=["laps"]),
+                                    _current(spark, tables_dir, "lap_times", keep=[]))
 
 
 def fastest_laps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return racing.fastest_laps(_current(spark, tables_dir, "lap_times"))
+    return racing.fastest_laps(_current(spark, tables_dir, "lap_times", keep=["milliseconds", "time"]))
 
 
 def lap_stats_by_circuit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return racing.lap_stats_by_circuit(_current(spark, tables_dir, "lap_times"),
+    return racing.lap_stats_by_circuit(_current(spark, tables_dir, "lap_times", keep=["milliseconds"]),
                                        table(spark, tables_dir, "races"))
 
 
@@ -138,7 +139,8 @@ def profile_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def driver_metric_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return racing.driver_metric_correlation(_current(spark, tables_dir))
+    return racing.driver_metric_correlation(
+        _current(spark, tables_dir, keep=["grid", "position_order", "points", "laps"]))
 
 
 def circuit_search_job(spark: SparkSession, tables_dir: str, pattern: str = "Ring|Raceway",
@@ -151,19 +153,19 @@ def driver_null_cleanup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rescore_top_ten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return racing.rescore_top_ten(_current(spark, tables_dir))
+    return racing.rescore_top_ten(_current(spark, tables_dir, keep=["position", "points"]))
 
 
 def delete_beyond_top_ten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return racing.delete_beyond_top_ten(_current(spark, tables_dir))
+    return racing.delete_beyond_top_ten(_current(spark, tables_dir, keep=["position", "points"]))
 
 
 def results_duplicate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return racing.results_duplicate_keys(_current(spark, tables_dir))
+    return racing.results_duplicate_keys(_current(spark, tables_dir, keep=[]))
 
 
 def results_partition_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return racing.results_partition_counts(_current(spark, tables_dir))
+    return racing.results_partition_counts(_current(spark, tables_dir, keep=[]))
 
 
 def ingest_results_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
