@@ -12,9 +12,10 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-SHARED = ("current_results", "current_lap_times", "results_history", "decoded_messages")
+SHARED = ("current_results", "current_lap_times", "results_history", "decoded_messages",
+          "part_edges", "part_bfs", "unescaped_bulletins", "calculated_points")
 #: Files that are job SQL but are also embedded by other jobs.
-EMBEDDED = ("results_as_of",)
+EMBEDDED = ("results_as_of", "part_graph_degrees")
 
 
 def _raw(name: str) -> str:
