@@ -1,16 +1,19 @@
 """Convex hulls per group.
 
 Points are reduced natively first (per group and x, only the lowest and
-highest y can be hull vertices), then hulls are computed with Andrew's
-monotone chain in ``applyInPandas``, in two levels: partial hulls per
-(group, bucket of x), then the hull of those vertices per group.  A large
-group is therefore never solved by one task from its raw points.
+highest y can be hull vertices).  Hulls are then computed with Andrew's
+monotone chain in ``mapInPandas`` over rows clustered and sorted by group,
+so one Python call solves every group of a batch.  The work runs in two
+levels, partial hulls per (group, bucket of x) and then the hull of those
+vertices per group, so one large group is never solved by one task from
+all of its points.
 """
 
 from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -18,8 +21,8 @@ from pyspark.sql import functions as F
 
 HULL_BUCKETS = 16
 
-# Ship this module's functions to Python workers by value, so the grouped
-# hull step runs even where the package is not installed on the executors.
+# Ship this module's functions to Python workers by value, so the hull step
+# runs even where the package is not installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -52,14 +55,58 @@ def monotone_chain(points: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return hull
 
 
-def _hull_rows(key, pdf: pd.DataFrame) -> pd.DataFrame:
-    pts = list(zip(pdf["x"].astype("int64").tolist(), pdf["y"].astype("int64").tolist()))
-    hull = monotone_chain(pts)
-    g = key[0]
-    return pd.DataFrame({"g": pd.array([g] * len(hull), dtype="Int64"),
-                         "i": pd.array(range(len(hull)), dtype="int32"),
-                         "x": pd.array([p[0] for p in hull], dtype="int32"),
-                         "y": pd.array([p[1] for p in hull], dtype="int32")})
+KEY_COLUMNS = ["gv", "gnull", "b"]
+HULL_SCHEMA = "gv BIGINT, gnull BOOLEAN, i INT, x INT, y INT"
+
+
+def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Hulls of the complete groups in ``pdf`` (sorted by gv, gnull, b)."""
+    keys = [pdf[c].to_numpy() for c in KEY_COLUMNS]
+    x = pdf["x"].to_numpy(dtype="int64")
+    y = pdf["y"].to_numpy(dtype="int64")
+    change = np.zeros(max(len(pdf) - 1, 0), dtype=bool)
+    for k in keys:
+        change |= k[1:] != k[:-1]
+    bounds = np.concatenate(([0], np.flatnonzero(change) + 1, [len(pdf)]))
+    cols = {"gv": [], "gnull": [], "i": [], "x": [], "y": []}
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        hull = monotone_chain(list(zip(x[a:b].tolist(), y[a:b].tolist())))
+        cols["gv"] += [int(keys[0][a])] * len(hull)
+        cols["gnull"] += [bool(keys[1][a])] * len(hull)
+        cols["i"] += list(range(len(hull)))
+        cols["x"] += [p[0] for p in hull]
+        cols["y"] += [p[1] for p in hull]
+    return pd.DataFrame({"gv": pd.array(cols["gv"], dtype="int64"),
+                         "gnull": pd.array(cols["gnull"], dtype="bool"),
+                         "i": pd.array(cols["i"], dtype="int32"),
+                         "x": pd.array(cols["x"], dtype="int32"),
+                         "y": pd.array(cols["y"], dtype="int32")})
+
+
+def _hulls_of_sorted(batches):
+    """Solve each group once, carrying a group split across batches forward."""
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if len(pdf) == 0:
+            continue
+        last = pdf.iloc[-1]
+        tail = np.ones(len(pdf), dtype=bool)
+        for c in KEY_COLUMNS:
+            tail &= (pdf[c] == last[c]).to_numpy()
+        carry = pdf[tail]
+        done = pdf[~tail]
+        if len(done):
+            yield _solve(done)
+    if carry is not None and len(carry):
+        yield _solve(carry)
+
+
+def _hull_pass(points: DataFrame) -> DataFrame:
+    """One pass: the hull of every (gv, gnull, b) group of ``points``."""
+    clustered = points.repartition(*KEY_COLUMNS).sortWithinPartitions(*KEY_COLUMNS, "x", "y")
+    return clustered.select(*KEY_COLUMNS, "x", "y").mapInPandas(_hulls_of_sorted, HULL_SCHEMA)
 
 
 def convex_hulls(points: DataFrame, group: str = "g", x: str = "x", y: str = "y",
@@ -71,11 +118,12 @@ def convex_hulls(points: DataFrame, group: str = "g", x: str = "x", y: str = "y"
     p = points.select(F.col(group).alias("g"), F.col(x).cast("int").alias("x"),
                       F.col(y).cast("int").alias("y")).dropna(subset=["x", "y"])
     ext = p.groupBy("g", "x").agg(F.min("y").alias("lo"), F.max("y").alias("hi"))
-    cand = ext.select("g", "x", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("y"))
-    schema = "g BIGINT, i INT, x INT, y INT"
-    partial = (cand.withColumn("_b", F.pmod(F.xxhash64("x"), F.lit(buckets)))
-               .groupBy("g", "_b").applyInPandas(_hull_rows, schema))
-    final = partial.select("g", "x", "y").groupBy("g").applyInPandas(_hull_rows, schema)
-    return final.groupBy(F.col("g").alias("group_key")).agg(
+    cand = ext.select(F.coalesce(F.col("g"), F.lit(0)).cast("bigint").alias("gv"),
+                      F.col("g").isNull().alias("gnull"),
+                      F.pmod(F.xxhash64("x"), F.lit(buckets)).alias("b"), "x",
+                      F.explode(F.array_distinct(F.array("lo", "hi"))).alias("y"))
+    partial = _hull_pass(cand)
+    final = _hull_pass(partial.select("gv", "gnull", F.lit(0).cast("bigint").alias("b"), "x", "y"))
+    return final.groupBy(F.when(~F.col("gnull"), F.col("gv")).alias("group_key")).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("i", "x", "y"))),
                     lambda s: F.struct(s["x"].alias("x"), s["y"].alias("y"))).alias("hull"))

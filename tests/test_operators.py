@@ -157,9 +157,9 @@ def test_similarity_against_brute_force(spark):
     for (u1, m1, r1, _), (u2, m2, r2, _) in itertools.product(rows, rows):
         if u1 == u2 and m1 < m2:
             pairs.setdefault((m1, m2), []).append((r1, r2))
-    for metric in ("cosine", "pearson", "jaccard", "weighted"):
+    for metric, hot in (("cosine", 3), ("pearson", 0), ("jaccard", 100), ("weighted", 5)):
         got = {(r["movie1"], r["movie2"]): (r["score"], r["pairs"])
-               for r in item_similarity(df, metric, salt=3).collect()}
+               for r in item_similarity(df, metric, salt=3, hot_items=hot).collect()}
         assert set(got) == set(pairs)
         for k, xy in pairs.items():
             n = len(xy)
@@ -180,3 +180,20 @@ def test_similarity_against_brute_force(spark):
             score, cnt = got[k]
             assert cnt == n
             assert (score is None and want is None) or math.isclose(score, want, rel_tol=1e-9)
+
+
+def test_convex_hulls_match_direct_computation_across_small_batches(spark, sf0001):
+    from lakeforge.plans import warehouse
+    li = spark.read.parquet(f"{sf0001}/lineitem.parquet").collect()
+    groups = {}
+    for r in li:
+        if r["l_partkey"] is None or r["l_quantity"] is None:
+            continue
+        groups.setdefault(r["l_suppkey"], []).append((int(r["l_quantity"]), r["l_partkey"] % 1000))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r["group_key"]: [(p["x"], p["y"]) for p in r["hull"]]
+               for r in warehouse.convex_hulls_job(spark, sf0001).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == {g: monotone_chain(pts) for g, pts in groups.items()}
