@@ -107,14 +107,25 @@ def evolve(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return existing.unionByName(incoming, allowMissingColumns=True)
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None on a first load."""
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None on a first load.
+
+    Pass the table's ``schema`` when it is partitioned: folder names carry
+    no type, and partition values read without a schema are inferred (a
+    64-bit id would come back as a 32-bit integer).
+    """
     try:
-        return spark.read.parquet(path)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
 
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table this library wrote, with its declared column types and order."""
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
 def publish_partitions(spark: SparkSession, df: DataFrame, target_path: str,
                        partition_by: Sequence[str] | None, first_load: bool) -> None:
     """Write ``df`` into ``target_path`` replacing only the partitions it holds.
@@ -139,8 +150,8 @@ def publish_partitions(spark: SparkSession, df: DataFrame, target_path: str,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(stage)
-    staged = spark.read.parquet(stage)
-    w = staged.select(*df.columns).write.mode("overwrite")
+    staged = read_table(spark, stage, df.schema)
+    w = staged.write.mode("overwrite")
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.parquet(target_path)
@@ -178,18 +189,19 @@ def merge_into_path(spark: SparkSession, source: DataFrame, target_path: str,
     rewritten; the rest of the table is untouched.  Creates the table on a
     first load.  Running the same source twice leaves the same rows.
     """
-    target = read_if_exists(spark, target_path)
+    target = read_if_exists(spark, target_path, source.schema)
     if target is None:
         publish_partitions(spark, source, target_path,
                            [partition_col] if partition_col else None, first_load=True)
-        return spark.read.parquet(target_path)
-    cols = target.columns
-    src = source.select(*cols)
+        return read_table(spark, target_path, source.schema)
+    cols = source.columns
+    target = target.select(*cols)
+    src = source
     affected = touched_partitions(target, src, partition_col) if partition_col else target
     merged = upsert(affected.select(*cols), src, keys, null_safe)
-    publish_partitions(spark, merged, target_path,
+    publish_partitions(spark, merged.select(*cols), target_path,
                        [partition_col] if partition_col else None, first_load=False)
-    return spark.read.parquet(target_path)
+    return read_table(spark, target_path, source.schema)
 
 
 # ---------------------------------------------------------------------------

@@ -48,19 +48,21 @@ def record_results_history(spark: SparkSession, raw_results: DataFrame, root: st
     """
     table_path, history_path = f"{root}/results", f"{root}/history"
     versions = []
+    schema = None
     dates = racing.deliveries(raw_results)
     for v, d in enumerate(dates):
         src = racing.process_fact(raw_results.filter(F.col("file_date") == F.lit(d)), "results",
                                   file_date=d)
         src = relational.dedupe(src, KEYS, []).cache()
-        before = changes.read_if_exists(spark, table_path)
+        schema = src.schema
+        before = changes.read_if_exists(spark, table_path, schema)
         hist = changes.record_changes(before, src.select(*KEYS, *VALUES), KEYS, v)
         hist.select(*HISTORY_COLUMNS).write.mode("append").parquet(history_path)
         changes.merge_into_path(spark, src, table_path, KEYS, "race_id")
         src.unpersist()
         versions.append((v, d))
     last = len(dates)
-    current = spark.read.parquet(table_path)
+    current = changes.read_table(spark, table_path, schema)
     removed = current.filter(F.col("position") > cutoff_position)
     hist = changes.record_changes(None, removed.select(*KEYS, *VALUES), KEYS, last, op="delete")
     hist.select(*HISTORY_COLUMNS).write.mode("append").parquet(history_path)

@@ -301,7 +301,9 @@ def merge_calculated(spark: SparkSession, scored: DataFrame, target_path: str) -
     rewritten.  Matches update position, points and calculated points.
     """
     now = F.current_timestamp()
-    target = changes.read_if_exists(spark, target_path)
+    schema = scored.select(*[c for c in CALCULATED_COLUMNS if c not in ("created_date", "updated_date")],
+                           now.alias("created_date"), now.alias("updated_date")).schema
+    target = changes.read_if_exists(spark, target_path, schema)
     keys = ["driver_id", "race_id"]
     insert = {c: c for c in CALCULATED_COLUMNS if c not in ("created_date", "updated_date")}
     update = {"position": "position", "points": "points", "calculated_points": "calculated_points"}
@@ -314,7 +316,7 @@ def merge_calculated(spark: SparkSession, scored: DataFrame, target_path: str) -
         merged = changes.merge(affected, scored, keys, update, insert, now)
         changes.publish_partitions(spark, merged.select(*CALCULATED_COLUMNS), target_path,
                                    ["race_id"], first_load=False)
-    return spark.read.parquet(target_path).select(*CALCULATED_COLUMNS)
+    return changes.read_table(spark, target_path, schema)
 
 
 def dominance(calculated: DataFrame, entity: str = "driver", min_races: int = 50,
