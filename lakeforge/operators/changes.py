@@ -204,6 +204,29 @@ def merge_into_path(spark: SparkSession, source: DataFrame, target_path: str,
     return read_table(spark, target_path, source.schema)
 
 
+def overwrite_partitions(spark: SparkSession, df: DataFrame, target_path: str,
+                         partition_col: str) -> DataFrame:
+    """Replace only the partitions present in ``df``; create the table on first load.
+
+    The partition column is moved last, as a partitioned table stores it.
+    """
+    ordered = df.select(*[c for c in df.columns if c != partition_col], partition_col)
+    first = read_if_exists(spark, target_path, ordered.schema) is None
+    publish_partitions(spark, ordered, target_path, [partition_col], first_load=first)
+    return read_table(spark, target_path, ordered.schema)
+
+
+def refresh_affected(spark: SparkSession, source: DataFrame, changed: DataFrame, key: str,
+                     compute, target_path: str) -> DataFrame:
+    """Recompute in full only the ``key`` values that ``changed`` touches.
+
+    ``compute`` maps the source rows of the affected keys to the rows to
+    publish; the result replaces those partitions of the target.
+    """
+    affected = touched_partitions(source, changed, key)
+    return overwrite_partitions(spark, compute(affected), target_path, key)
+
+
 # ---------------------------------------------------------------------------
 # Change history: an ordinary table of (keys, values, version, op)
 
