@@ -89,3 +89,29 @@ def test_ingest_all_deliveries_resumes(spark):
     assert rows_of(spark.read.parquet(f"{processed}/results").drop("ingestion_date")) == before
     races = spark.read.parquet(f"{processed}/races")
     assert races.filter(F.col("race_timestamp").isNotNull()).count() == 0
+
+
+def test_delivery_runner_resumes(spark, sf0001):
+    from lakeforge.plans.racing_jobs import DeliveryRunner
+    from lakeforge.sources.tables import table
+    t = lambda n: table(spark, sf0001, n)
+    root = work_dir(spark, "t-runner")
+    raw = t("results")
+    dates = racing.deliveries(raw)
+    first = DeliveryRunner(spark, root, t("races"), t("circuits"), t("drivers"), t("constructors"),
+                           ["results", "race_results", "standings"])
+    first.apply(raw.filter(F.col("file_date") == dates[0]), dates[0])
+    # A stop before the log entry: the restarted run applies everything again.
+    again = DeliveryRunner(spark, root, t("races"), t("circuits"), t("drivers"), t("constructors"),
+                           ["results", "race_results", "standings"])
+    again.run(raw)
+    assert again.applied() == set(dates)
+    fresh = DeliveryRunner(spark, work_dir(spark, "t-runner-fresh"), t("races"), t("circuits"),
+                           t("drivers"), t("constructors"), ["results", "race_results", "standings"])
+    fresh.run(raw)
+    cols = ["race_year", "driver_id", "total_points", "wins", "rank"]
+    assert rows_of(again.table("driver_standings").select(*cols)) == \
+        rows_of(fresh.table("driver_standings").select(*cols))
+    again.run(raw)  # everything logged: nothing is applied twice
+    assert rows_of(again.table("driver_standings").select(*cols)) == \
+        rows_of(fresh.table("driver_standings").select(*cols))
