@@ -34,6 +34,19 @@ def edges_from_adjacency(df: DataFrame, col: str = "value", sep: str = r"\s+") -
             .select("src", F.col("dst").cast("bigint").alias("dst")))
 
 
+def adjacency_degrees(df: DataFrame, col: str = "value") -> DataFrame:
+    """Neighbour tokens summed over each vertex's adjacency lines.
+
+    A vertex may span several lines; repeated neighbours count again; a
+    line holding only its vertex adds 0.  Lines are trimmed first, so a
+    trailing space is not a neighbour.
+    """
+    toks = F.split(F.trim(F.col(col)), r"\s+")
+    return (df.filter(F.trim(F.col(col)) != "")
+            .select(toks[0].cast("bigint").alias("vertex"), (F.size(toks) - 1).alias("n"))
+            .groupBy("vertex").agg(F.sum("n").cast("bigint").alias("degree")))
+
+
 def degrees(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Distinct neighbours per vertex; vertices without edges get 0."""
     deg = edges.groupBy(F.col("src").alias("vertex")).agg(F.count_distinct("dst").alias("degree"))

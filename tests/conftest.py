@@ -12,7 +12,8 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 def spark():
     from lakeforge.session import get_session
     conf = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "8g"}
+            "spark.driver.memory": "8g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="lakeforge-warehouse-")}
     s = get_session("lakeforge-tests", master="local[8]", conf=conf)
     if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeforge-tests-"))
