@@ -149,3 +149,19 @@ def test_encode_messages_round_trip(spark, sf0001):
     enc = invoices.encode_messages(inv)
     back = enc.select(F.from_json("value", schemas.INVOICE).alias("r")).select("r.*")
     assert rows_of(back) == rows_of(inv.select(*back.columns))
+
+
+def test_bronze_archives_consumed_files(spark, sf0001):
+    import glob
+    inv = spark.read.parquet(f"{sf0001}/invoices.parquet")
+    root = work_dir(spark, "test-archive")
+    src = f"{root}/src/in"
+    parts = inv.withColumn("_p", F.pmod(F.xxhash64("InvoiceNumber"), F.lit(3)))
+    for i in range(3):
+        parts.filter(F.col("_p") == i).drop("_p").coalesce(1).write.mode("append").json(src)
+    landed = streams.land_invoices(spark, src, f"{root}/bronze", f"{root}/chk", max_files=1,
+                                   archive_dir=f"{root}/archive")
+    assert landed.count() == inv.count()
+    archived = glob.glob(f"{root}/archive/**/*.json", recursive=True)
+    left = glob.glob(f"{src}/*.json")
+    assert len(archived) >= 1 and len(archived) + len(left) == 3
