@@ -46,6 +46,7 @@ def format_date(c, pattern: str = "yyyy-MM-dd", tz: str | None = None) -> Column
 
 
 def shift_days(c, n: int) -> Column:
+    """Date arithmetic: ``c`` plus ``n`` days."""
     return F.date_add(_col(c), n)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def sort_by(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Mixed-direction sort."""
     return df.orderBy(*keys)
 
 
@@ -59,4 +60,5 @@ def rank_top(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "r
 
 
 def with_literals(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Add constant columns."""
     return df.withColumns({k: F.lit(v) for k, v in values.items()})

@@ -38,6 +38,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def where(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Filter by a column predicate or SQL text."""
     return df.filter(predicate)
 
 
@@ -47,6 +48,7 @@ def where_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
 
 
 def where_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
+    """Keep rows whose column is in the list."""
     return df.filter(F.col(col).isin(list(values)))
 
 
@@ -60,6 +62,7 @@ def where_text(df: DataFrame, col: str, pattern: str, regex: bool = True,
 
 
 def where_null(df: DataFrame, col: str, negate: bool = False) -> DataFrame:
+    """Keep rows whose column is NULL (or not NULL with ``negate``)."""
     return df.filter(F.col(col).isNotNull() if negate else F.col(col).isNull())
 
 
@@ -69,10 +72,12 @@ def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 
 def drop_nulls(df: DataFrame, how: str = "any", subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows with NULLs in any, all or chosen columns."""
     return df.dropna(how=how, subset=list(subset) if subset else None)
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Distinct rows, or distinct values of the chosen columns."""
     return (df.select(*cols) if cols else df).distinct()
 
 

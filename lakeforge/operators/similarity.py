@@ -84,11 +84,13 @@ def co_rating_sums(per_item: DataFrame, salt: int = DEFAULT_SALT,
 
 
 def cosine(sums: DataFrame) -> Column:
+    """Σxy / (√Σx² · √Σy²); 0 on a zero denominator."""
     denom = F.sqrt(F.col("sxx").cast("double")) * F.sqrt(F.col("syy").cast("double"))
     return F.when(denom != 0, F.col("sxy") / denom).otherwise(F.lit(0.0))
 
 
 def pearson(sums: DataFrame) -> Column:
+    """Pearson from the pair sums, in exact decimals; NULL on zero variance."""
     n = F.col("n").cast("decimal(38,0)")
     num = n * F.col("sxy") - F.col("sx").cast("decimal(38,0)") * F.col("sy")
     vx = n * F.col("sxx") - F.col("sx").cast("decimal(38,0)") * F.col("sx")

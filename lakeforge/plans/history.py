@@ -81,6 +81,7 @@ def _recorded(spark: SparkSession, tables_dir: str) -> ResultsHistory:
 
 
 def results_change_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows per results delivery plus the final delete of rows placed beyond tenth."""
     rec = _recorded(spark, tables_dir)
     return spark.read.parquet(rec.history_path).select(*HISTORY_COLUMNS)
 
@@ -93,6 +94,7 @@ def results_as_of_job(spark: SparkSession, tables_dir: str, version: int | None
 
 
 def results_history_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per history version with its delivery date and change counts."""
     rec = _recorded(spark, tables_dir)
     versions = spark.createDataFrame([(v, d) for v, d in rec.versions],
                                      "version INT, delivery_date DATE")

@@ -15,6 +15,7 @@ LINE_ITEM_COLUMNS = HEADER_FIELDS + ["City", "State", "PinCode"] + ITEM_FIELDS
 
 
 def spend_by_card(invoices: DataFrame) -> DataFrame:
+    """Spend per loyalty card (half up to 2 places) and invoice count, highest first."""
     agg = (invoices.filter(F.col("CustomerCardNo").isNotNull())
            .groupBy(F.col("CustomerCardNo").alias("card"))
            .agg(F.sum("TotalAmount").alias("spend"), F.count(F.lit(1)).alias("invoices")))
@@ -22,6 +23,7 @@ def spend_by_card(invoices: DataFrame) -> DataFrame:
 
 
 def store_payment_summary(invoices: DataFrame) -> DataFrame:
+    """Per store and payment method: counts, item and amount totals, extremes, mean and time span."""
     return invoices.groupBy(F.col("StoreID").alias("store_id"),
                             F.col("PaymentMethod").alias("payment_method")).agg(
         F.count(F.lit(1)).alias("invoices"), F.sum("NumberOfItems").alias("items"),
@@ -32,6 +34,7 @@ def store_payment_summary(invoices: DataFrame) -> DataFrame:
 
 
 def invoice_local_dates(invoices: DataFrame, zone: str = "Asia/Kolkata") -> DataFrame:
+    """Each invoice's epoch time as a UTC timestamp and a local day and hour in ``zone``."""
     utc = epoch_ms_to_timestamp("CreatedTime")
     local = F.from_utc_timestamp(utc, zone)
     return invoices.select("InvoiceNumber", utc.alias("created_utc"),
@@ -65,16 +68,20 @@ def encode_messages(invoices: DataFrame, key: str = "StoreID") -> DataFrame:
 
 
 def spend_by_card_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per card over the invoice table."""
     return spend_by_card(table(spark, tables_dir, "invoices"))
 
 
 def store_payment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and payment-method summary over the invoice table."""
     return store_payment_summary(table(spark, tables_dir, "invoices"))
 
 
 def invoice_local_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local dates of every invoice in Asia/Kolkata."""
     return invoice_local_dates(table(spark, tables_dir, "invoices"))
 
 
 def encode_invoice_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoice as a JSON message keyed by store."""
     return encode_messages(table(spark, tables_dir, "invoices"))

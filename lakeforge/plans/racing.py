@@ -82,6 +82,7 @@ def driver_full_name(name_struct: str = "name") -> Column:
 
 
 def process_circuits(raw: DataFrame, data_source: str, file_date) -> DataFrame:
+    """Processed circuits: snake_case names, url dropped, load stamps."""
     out = relational.rename(raw.drop("url"), CIRCUITS_RENAME)
     out = out.select("circuit_id", "circuit_ref", "name", "location", "country",
                      "latitude", "longitude", "altitude")
@@ -89,6 +90,7 @@ def process_circuits(raw: DataFrame, data_source: str, file_date) -> DataFrame:
 
 
 def process_races(raw: DataFrame, data_source: str, file_date) -> DataFrame:
+    """Processed races: combined race timestamp, snake_case names, load stamps."""
     out = raw.withColumn("race_timestamp", combine_timestamp("date", "time"))
     out = relational.rename(out, RACES_RENAME).select(
         "race_id", "race_year", "round", "circuit_id", "name", "race_timestamp")
@@ -96,12 +98,14 @@ def process_races(raw: DataFrame, data_source: str, file_date) -> DataFrame:
 
 
 def process_constructors(raw: DataFrame, data_source: str, file_date) -> DataFrame:
+    """Processed constructors: snake_case names, url dropped, load stamps."""
     out = relational.rename(raw.drop("url"), CONSTRUCTORS_RENAME)
     return stamp(out.select("constructor_id", "constructor_ref", "name", "nationality"),
                  data_source, file_date)
 
 
 def process_drivers(raw: DataFrame, data_source: str, file_date) -> DataFrame:
+    """Processed drivers: one full name, url dropped, load stamps."""
     out = raw.withColumn("full_name", driver_full_name()).drop("name", "url")
     out = relational.rename(out, {**DRIVERS_RENAME, "full_name": "name"})
     return stamp(out.select("driver_id", "driver_ref", "number", "code", "name", "dob",
@@ -271,6 +275,7 @@ def standings(rr: DataFrame, entity: str = "driver") -> DataFrame:
 
 
 def standings_columns(entity: str) -> list[str]:
+    """Output columns of the driver or team standings."""
     if entity == "driver":
         return ["race_year", "driver_id", "driver_name", "driver_nationality", "total_points",
                 "wins", "rank"]
@@ -441,10 +446,12 @@ def lap_time_consistency(raw_laps: DataFrame) -> DataFrame:
 
 
 def describe_lap_times(raw_laps: DataFrame) -> DataFrame:
+    """Typed statistics of lap, position and milliseconds."""
     return describe(raw_laps, ["lap", "position", "milliseconds"])
 
 
 def profile_results(raw_results: DataFrame) -> DataFrame:
+    """Column profile of the raw results feed."""
     return profile(raw_results)
 
 
@@ -484,10 +491,12 @@ def delete_beyond_top_ten(current: DataFrame) -> DataFrame:
 
 
 def results_duplicate_keys(current: DataFrame) -> DataFrame:
+    """(race, driver) pairs held by more than one processed result."""
     from lakeforge.operators.aggregates import duplicate_keys
     return duplicate_keys(current, ["race_id", "driver_id"])
 
 
 def results_partition_counts(current: DataFrame) -> DataFrame:
+    """Rows per race partition of the processed results."""
     from lakeforge.operators.aggregates import partition_counts
     return partition_counts(current, "race_id")

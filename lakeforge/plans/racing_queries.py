@@ -75,16 +75,19 @@ def _calculated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dominant_drivers_job(spark: SparkSession, tables_dir: str, min_races: int = 50,
                          years: tuple[int, int] | None = None) -> DataFrame:
+    """Drivers by average calculated points, with a minimum race count and optional year range."""
     return racing.dominance(_calculated(spark, tables_dir), "driver", min_races, years)
 
 
 def dominant_teams_job(spark: SparkSession, tables_dir: str, min_races: int = 100,
                        years: tuple[int, int] | None = None) -> DataFrame:
+    """Teams by average calculated points, with a minimum row count and optional year range."""
     return racing.dominance(_calculated(spark, tables_dir), "team", min_races, years)
 
 
 def dominant_driver_trend_job(spark: SparkSession, tables_dir: str, top_n: int = 10,
                               min_races: int = 50) -> DataFrame:
+    """Yearly totals of the all-time top drivers."""
     out = racing.leader_trend(_calculated(spark, tables_dir), "driver", top_n, min_races)
     return out.select("race_year", "driver_id", "driver_name", "total_races", "total_points",
                       "avg_points")
@@ -92,79 +95,96 @@ def dominant_driver_trend_job(spark: SparkSession, tables_dir: str, top_n: int =
 
 def dominant_team_trend_job(spark: SparkSession, tables_dir: str, top_n: int = 5,
                             min_races: int = 100) -> DataFrame:
+    """Yearly totals of the all-time top teams."""
     out = racing.leader_trend(_calculated(spark, tables_dir), "team", top_n, min_races)
     return out.select("race_year", "team_name", "total_races", "total_points", "avg_points")
 
 
 def season_comparison_job(spark: SparkSession, tables_dir: str, season_a: int = 2019,
                           season_b: int = 2020) -> DataFrame:
+    """Each driver's points and result counts in two seasons."""
     return racing.season_comparison(_current(spark, tables_dir, keep=["points"]), table(spark, tables_dir, "races"),
                                     season_a, season_b)
 
 
 def distinct_drivers_per_season_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct drivers, teams and races per season."""
     return racing.distinct_per_season(_current(spark, tables_dir, keep=["constructor_id"]), table(spark, tables_dir, "races"))
 
 
 def orphan_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed results whose race, driver or constructor is missing."""
     return racing.orphan_results(_current(spark, tables_dir, keep=["constructor_id"]), table(spark, tables_dir, "races"),
                                  table(spark, tables_dir, "drivers"),
                                  table(spark, tables_dir, "constructors"))
 
 
 def missing_lap_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Laps a result says were driven but that have no lap time."""
     return racing.missing_lap_times(_current(spark, tables_dir, keep=["laps"]),
                                     _current(spark, tables_dir, "lap_times", keep=[]))
 
 
 def fastest_laps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lap tied at its race's fastest time."""
     return racing.fastest_laps(_current(spark, tables_dir, "lap_times", keep=["milliseconds", "time"]))
 
 
 def lap_stats_by_circuit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lap counts, totals, extremes, mean and date span per circuit."""
     return racing.lap_stats_by_circuit(_current(spark, tables_dir, "lap_times", keep=["milliseconds"]),
                                        table(spark, tables_dir, "races"))
 
 
 def lap_time_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lap rows whose time text disagrees with their milliseconds."""
     return racing.lap_time_consistency(table(spark, tables_dir, "lap_times"))
 
 
 def describe_lap_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed summary statistics of the raw lap times."""
     return racing.describe_lap_times(table(spark, tables_dir, "lap_times"))
 
 
 def profile_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column profile of the raw results feed."""
     return racing.profile_results(table(spark, tables_dir, "results"))
 
 
 def driver_metric_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation matrix of per-driver mean grid, order, points and laps."""
     return racing.driver_metric_correlation(
         _current(spark, tables_dir, keep=["grid", "position_order", "points", "laps"]))
 
 
 def circuit_search_job(spark: SparkSession, tables_dir: str, pattern: str = "Ring|Raceway",
                        countries=("Germany", "USA")) -> DataFrame:
+    """Circuits matching a name pattern, flagged by a country list."""
     return racing.circuit_search(table(spark, tables_dir, "circuits"), pattern, countries)
 
 
 def driver_null_cleanup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers with birth date and surname, missing number and code filled."""
     return racing.driver_null_cleanup(table(spark, tables_dir, "drivers"))
 
 
 def rescore_top_ten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed results with top-ten points rescored as 11 minus position."""
     return racing.rescore_top_ten(_current(spark, tables_dir, keep=["position", "points"]))
 
 
 def delete_beyond_top_ten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed results without rows placed beyond tenth."""
     return racing.delete_beyond_top_ten(_current(spark, tables_dir, keep=["position", "points"]))
 
 
 def results_duplicate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate (race, driver) pairs in the processed results."""
     return racing.results_duplicate_keys(_current(spark, tables_dir, keep=[]))
 
 
 def results_partition_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per race of the processed results."""
     return racing.results_partition_counts(_current(spark, tables_dir, keep=[]))
 
 

@@ -33,5 +33,6 @@ def reference_sql(name: str) -> str:
 
 
 def all_reference_sql() -> dict[str, str]:
+    """Every job's SQL by job name."""
     return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))
             if p.stem not in SHARED}

@@ -28,16 +28,20 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_whitespace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words split on whitespace runs, case and punctuation kept."""
     return word_count(_docs(spark, tables_dir), "text", "whitespace")
 
 
 def word_count_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased Unicode words, most frequent first."""
     return word_count(_docs(spark, tables_dir), "text", "word").orderBy(F.col("count").desc())
 
 
 def word_count_prefix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leading a-z runs of lower-cased space-separated tokens."""
     return word_count(_docs(spark, tables_dir), "text", "prefix")
 
 
 def word_count_sentences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of full-stop sentences split on spaces, trimmed and lower-cased."""
     return word_count(_docs(spark, tables_dir), "text", "sentence")

@@ -23,6 +23,7 @@ BALANCE_BANDS = [(5000, "high"), (3000, "medium"), (1000, "low")]
 
 
 def balance_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's balance band: high, medium, low or invalid."""
     c = table(spark, tables_dir, "customer")
     return c.select("c_custkey", "c_acctbal", band("c_acctbal", BALANCE_BANDS, "invalid").alias("level"))
 
@@ -42,10 +43,12 @@ def region_nation_pairs(region: DataFrame, nation: DataFrame) -> DataFrame:
 
 
 def region_nation_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every region paired with every nation."""
     return region_nation_pairs(table(spark, tables_dir, "region"), table(spark, tables_dir, "nation"))
 
 
 def filtered_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders over 5000 joined to customers with non-positive balance."""
     o = table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
     c = table(spark, tables_dir, "customer").select("c_custkey", "c_acctbal")
     j = filtered_join(o, c, o["o_custkey"] == c["c_custkey"], F.col("o_totalprice") > 5000,
@@ -54,16 +57,19 @@ def filtered_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quantity_product_by_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product of line quantities per order."""
     li = table(spark, tables_dir, "lineitem").filter(F.col("l_orderkey").isNotNull())
     return product_of(li, "l_quantity", ["l_orderkey"])
 
 
 def prime_order_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose key is prime."""
     o = table(spark, tables_dir, "orders").select("o_orderkey", "o_totalprice")
     return filter_primes(spark, o, "o_orderkey")
 
 
 def convex_hulls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hull of each supplier's (quantity, part key mod 1000) points."""
     li = table(spark, tables_dir, "lineitem").filter(F.col("l_partkey").isNotNull())
     pts = li.select(F.col("l_suppkey").alias("g"), F.col("l_quantity").cast("int").alias("x"),
                     F.pmod(F.col("l_partkey"), F.lit(1000)).cast("int").alias("y"))
@@ -75,15 +81,18 @@ def convex_hulls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def part_edges(lineitem: DataFrame) -> DataFrame:
+    """Edges between parts that share an order."""
     return graph.co_membership_edges(lineitem, "l_orderkey", "l_partkey")
 
 
 def part_vertices(lineitem: DataFrame) -> DataFrame:
+    """Every part that appears with an order."""
     return (lineitem.filter(F.col("l_orderkey").isNotNull() & F.col("l_partkey").isNotNull())
             .select(F.col("l_partkey").alias("vertex")).distinct())
 
 
 def part_degrees(lineitem: DataFrame) -> DataFrame:
+    """Distinct neighbours of every part (0 when it shares no order)."""
     d = graph.degrees(part_edges(lineitem), part_vertices(lineitem))
     return d.select(F.col("vertex").alias("part_key"), F.col("degree").cast("bigint").alias("degree"))
 
@@ -95,22 +104,26 @@ def _named(spark: SparkSession, tables_dir: str, degs: DataFrame) -> DataFrame:
 
 
 def part_graph_degrees_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degree of every vertex of the part graph."""
     return part_degrees(table(spark, tables_dir, "lineitem"))
 
 
 def most_connected_part_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest-degree part (smallest key on ties) with its name."""
     degs = part_degrees(table(spark, tables_dir, "lineitem"))
     best = top_k(degs, [F.col("degree").desc(), F.col("part_key").asc()], 1)
     return _named(spark, tables_dir, best)
 
 
 def least_connected_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every part at the lowest degree, with names."""
     degs = part_degrees(table(spark, tables_dir, "lineitem"))
     return _named(spark, tables_dir, rows_at_extreme(degs, "degree", "min"))
 
 
 def part_graph_bfs_job(spark: SparkSession, tables_dir: str, source: int | None = None,
                        max_depth: int = 10) -> DataFrame:
+    """Fewest hops from a source part to every part within a depth limit."""
     li = table(spark, tables_dir, "lineitem")
     if source is None:
         source = li.agg(F.min("l_partkey")).first()[0]
@@ -120,6 +133,7 @@ def part_graph_bfs_job(spark: SparkSession, tables_dir: str, source: int | None
 
 def degrees_of_separation_job(spark: SparkSession, tables_dir: str, source: int | None = None,
                               target: int | None = None, max_depth: int = 10) -> DataFrame:
+    """Hops between two parts and the frontier edges into the target."""
     li = table(spark, tables_dir, "lineitem")
     if source is None or target is None:
         lo, hi = li.agg(F.min("l_partkey"), F.max("l_partkey")).first()
@@ -133,6 +147,7 @@ def degrees_of_separation_job(spark: SparkSession, tables_dir: str, source: int
 
 
 def train_test_split_job(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Every line item labelled train or test, reproducibly from a seed."""
     li = table(spark, tables_dir, "lineitem")
     return ml.split(li, (0.5, 0.5), seed).select("l_orderkey", "l_linenumber", "split")
 
@@ -192,5 +207,6 @@ def split_events_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequent_transfer_recipients(events: DataFrame, min_count: int = 2) -> DataFrame:
+    """Recipients with at least ``min_count`` transfers, most first."""
     counts = events.groupBy(F.col("user_id").alias("recipient")).agg(F.count(F.lit(1)).alias("transfers"))
     return counts.filter(F.col("transfers") >= min_count).orderBy(F.col("transfers").desc())
