@@ -179,6 +179,53 @@ def touched_partitions(target: DataFrame, source: DataFrame, partition_col: str)
     return target.filter(cond)
 
 
+def partition_values(df: DataFrame, partition_col: str, limit: int | None = None) -> list:
+    """Distinct values of a partition column (at most ``limit + 1`` when bounded)."""
+    q = df.select(partition_col).distinct()
+    if limit is not None:
+        q = q.limit(limit + 1)
+    return [r[0] for r in q.collect()]
+
+
+def partition_path(root: str, col: str, value) -> str:
+    """Folder of one partition of an integer-keyed table."""
+    return f"{root.rstrip('/')}/{col}={value}"
+
+
+def read_partitions(spark: SparkSession, root: str, col: str, values, schema) -> DataFrame:
+    """Only the listed partitions of a table, read by path (no listing of the rest).
+
+    ``values`` must all exist; an empty list gives an empty frame.
+    """
+    paths = [partition_path(root, col, v) for v in values]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", root).parquet(*paths)
+            .select(*[f.name for f in schema.fields]))
+
+
+def merge_into_known(spark: SparkSession, source: DataFrame, target_path: str,
+                     keys: Sequence[str], partition_col: str, known: set,
+                     null_safe: bool = False) -> None:
+    """Upsert into an integer-partitioned table whose partition values are tracked.
+
+    ``known`` holds the partition values already in the table (updated
+    here).  Only the existing touched partitions are read, by path, so a
+    merge costs the partitions it rewrites and never lists the whole table.
+    """
+    vals = partition_values(source, partition_col)
+    if not known:
+        publish_partitions(spark, source, target_path, [partition_col], first_load=True)
+        known.update(vals)
+        return
+    existing = [v for v in vals if v in known]
+    affected = read_partitions(spark, target_path, partition_col, existing, source.schema)
+    merged = upsert(affected, source, keys, null_safe)
+    publish_partitions(spark, merged.select(*source.columns), target_path, [partition_col],
+                       first_load=False)
+    known.update(vals)
+
+
 def merge_into_path(spark: SparkSession, source: DataFrame, target_path: str,
                     keys: Sequence[str], partition_col: str | None,
                     null_safe: bool = False) -> DataFrame:
