@@ -206,24 +206,37 @@ def read_partitions(spark: SparkSession, root: str, col: str, values, schema) ->
 
 def merge_into_known(spark: SparkSession, source: DataFrame, target_path: str,
                      keys: Sequence[str], partition_col: str, known: set,
-                     null_safe: bool = False) -> None:
+                     null_safe: bool = False, count: bool = False) -> int | None:
     """Upsert into an integer-partitioned table whose partition values are tracked.
 
     ``known`` holds the partition values already in the table (updated
     here).  Only the existing touched partitions are read, by path, so a
     merge costs the partitions it rewrites and never lists the whole table.
+    With ``count``, returns the change in the table's row count.
     """
     vals = partition_values(source, partition_col)
     if not known:
+        if count:
+            source = source.cache()
         publish_partitions(spark, source, target_path, [partition_col], first_load=True)
         known.update(vals)
-        return
+        if count:
+            n = source.count()
+            source.unpersist()
+            return n
+        return None
     existing = [v for v in vals if v in known]
     affected = read_partitions(spark, target_path, partition_col, existing, source.schema)
-    merged = upsert(affected, source, keys, null_safe)
-    publish_partitions(spark, merged.select(*source.columns), target_path, [partition_col],
-                       first_load=False)
+    merged = upsert(affected, source, keys, null_safe).select(*source.columns)
+    delta = None
+    if count:
+        merged = merged.cache()
+        delta = merged.count() - affected.count()
+    publish_partitions(spark, merged, target_path, [partition_col], first_load=False)
+    if count:
+        merged.unpersist()
     known.update(vals)
+    return delta
 
 
 def merge_into_path(spark: SparkSession, source: DataFrame, target_path: str,
