@@ -22,7 +22,6 @@ from lakeforge.operators.aggregates import correlation_matrix, describe, profile
 from lakeforge.operators.joins import lookup
 from lakeforge.operators.ordering import rows_at_extreme
 from lakeforge.operators.windows import rank_groups, rank_within
-from lakeforge.sources import schemas
 
 # Feed column renames (delivered camelCase to processed snake_case).
 RESULTS_RENAME = {

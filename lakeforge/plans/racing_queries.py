@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators import changes
 from lakeforge.plans import racing
 from lakeforge.plans.racing_jobs import DeliveryRunner
 from lakeforge.session import work_dir

@@ -1,8 +1,6 @@
 """User-function extension points, partition refresh, listings and titles."""
 
-from datetime import date
 
-from pyspark.sql import functions as F
 
 from helpers import rows_of
 from lakeforge.functions import bulletins as B

@@ -1,6 +1,5 @@
 """Readers and writers: round trips through fresh folders."""
 
-from pyspark.sql import functions as F
 
 from helpers import rows_of
 from lakeforge.operators.graph import adjacency_degrees, edges_from_adjacency
