@@ -206,28 +206,37 @@ def read_partitions(spark: SparkSession, root: str, col: str, values, schema) ->
 
 def merge_into_known(spark: SparkSession, source: DataFrame, target_path: str,
                      keys: Sequence[str], partition_col: str, known: set,
-                     null_safe: bool = False, count: bool = False) -> int | None:
+                     null_safe: bool = False, count: bool = False, combine=None,
+                     schema=None) -> int | None:
     """Upsert into an integer-partitioned table whose partition values are tracked.
 
     ``known`` holds the partition values already in the table (updated
     here).  Only the existing touched partitions are read, by path, so a
     merge costs the partitions it rewrites and never lists the whole table.
-    With ``count``, returns the change in the table's row count.
+    ``combine(affected, source)`` replaces the plain upsert (for MERGE
+    clauses); it must return rows in the table's ``schema`` (default: the
+    source's).  With ``count``, returns the change in the table's row count.
     """
+    schema = schema or source.schema
+    cols = [f.name for f in schema.fields]
     vals = partition_values(source, partition_col)
     if not known:
+        first = (combine(None, source) if combine else source).select(*cols)
         if count:
-            source = source.cache()
-        publish_partitions(spark, source, target_path, [partition_col], first_load=True)
+            first = first.cache()
+        publish_partitions(spark, first, target_path, [partition_col], first_load=True)
         known.update(vals)
         if count:
-            n = source.count()
-            source.unpersist()
+            n = first.count()
+            first.unpersist()
             return n
         return None
     existing = [v for v in vals if v in known]
-    affected = read_partitions(spark, target_path, partition_col, existing, source.schema)
-    merged = upsert(affected, source, keys, null_safe).select(*source.columns)
+    affected = read_partitions(spark, target_path, partition_col, existing, schema)
+    if combine is not None:
+        merged = combine(affected, source).select(*cols)
+    else:
+        merged = upsert(affected, source, keys, null_safe).select(*cols)
     delta = None
     if count:
         merged = merged.cache()

@@ -49,16 +49,18 @@ def record_results_history(spark: SparkSession, raw_results: DataFrame, root: st
     table_path, history_path = f"{root}/results", f"{root}/history"
     versions = []
     schema = None
+    known: set = set()
     dates = racing.deliveries(raw_results)
     for v, d in enumerate(dates):
         src = racing.process_fact(raw_results.filter(F.col("file_date") == F.lit(d)), "results",
                                   file_date=d)
         src = relational.dedupe(src, KEYS, []).cache()
         schema = src.schema
-        before = changes.read_if_exists(spark, table_path, schema)
+        touched = [x for x in changes.partition_values(src, "race_id") if x in known]
+        before = changes.read_partitions(spark, table_path, "race_id", touched, schema) if known else None
         hist = changes.record_changes(before, src.select(*KEYS, *VALUES), KEYS, v)
         hist.select(*HISTORY_COLUMNS).write.mode("append").parquet(history_path)
-        changes.merge_into_path(spark, src, table_path, KEYS, "race_id")
+        changes.merge_into_known(spark, src, table_path, KEYS, "race_id", known)
         src.unpersist()
         versions.append((v, d))
     last = len(dates)

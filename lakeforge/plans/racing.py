@@ -298,28 +298,30 @@ CALCULATED_COLUMNS = ["race_year", "team_name", "driver_id", "driver_name", "rac
                       "position", "points", "calculated_points", "created_date", "updated_date"]
 
 
-def merge_calculated(spark: SparkSession, scored: DataFrame, target_path: str) -> DataFrame:
+def merge_calculated(spark: SparkSession, scored: DataFrame, target_path: str,
+                     known: set | None = None) -> DataFrame:
     """Merge scored rows on (driver, race) with created and updated times.
 
     Only the race partitions present in the delivery are read and
     rewritten.  Matches update position, points and calculated points.
+    ``known`` tracks the race partitions already written (pass the same set
+    for every delivery of a run; a fresh set lists the table once).
     """
     now = F.current_timestamp()
     schema = scored.select(*[c for c in CALCULATED_COLUMNS if c not in ("created_date", "updated_date")],
                            now.alias("created_date"), now.alias("updated_date")).schema
-    target = changes.read_if_exists(spark, target_path, schema)
+    if known is None:
+        existing = changes.read_if_exists(spark, target_path, schema)
+        known = set() if existing is None else set(changes.partition_values(existing, "race_id"))
     keys = ["driver_id", "race_id"]
     insert = {c: c for c in CALCULATED_COLUMNS if c not in ("created_date", "updated_date")}
     update = {"position": "position", "points": "points", "calculated_points": "calculated_points"}
-    if target is None:
-        merged = changes.merge(None, scored, keys, update, insert, now)
-        changes.publish_partitions(spark, merged, target_path, ["race_id"], first_load=True)
-    else:
-        target = target.select(*CALCULATED_COLUMNS)
-        affected = changes.touched_partitions(target, scored, "race_id")
-        merged = changes.merge(affected, scored, keys, update, insert, now)
-        changes.publish_partitions(spark, merged.select(*CALCULATED_COLUMNS), target_path,
-                                   ["race_id"], first_load=False)
+
+    def combine(affected, source):
+        return changes.merge(affected, source, keys, update, insert, now)
+
+    changes.merge_into_known(spark, scored, target_path, keys, "race_id", known,
+                             combine=combine, schema=schema)
     return changes.read_table(spark, target_path, schema)
 
 
