@@ -159,6 +159,8 @@ def publish_partitions(spark: SparkSession, df: DataFrame, target_path: str,
 
 #: Most partition values a merge lists explicitly to prune the target scan.
 MAX_PRUNED_PARTITIONS = 10_000
+#: Marker in a tracked-partition set: too many partitions, merge by listing.
+UNTRACKED = "__untracked__"
 
 
 def touched_partitions(target: DataFrame, source: DataFrame, partition_col: str) -> DataFrame:
@@ -219,7 +221,24 @@ def merge_into_known(spark: SparkSession, source: DataFrame, target_path: str,
     """
     schema = schema or source.schema
     cols = [f.name for f in schema.fields]
-    vals = partition_values(source, partition_col)
+    vals = None if UNTRACKED in known else partition_values(source, partition_col,
+                                                             MAX_PRUNED_PARTITIONS)
+    if vals is None or len(vals) > MAX_PRUNED_PARTITIONS:
+        # Too many partitions to track on the driver: merge with a listing
+        # of the table and a semi-join instead, from now on.
+        known.add(UNTRACKED)
+        if combine is None:
+            before = read_if_exists(spark, target_path, schema) if count else None
+            n_before = 0 if before is None else before.count()
+            merge_into_path(spark, source, target_path, keys, partition_col, null_safe)
+            if count:
+                return read_table(spark, target_path, schema).count() - n_before
+            return None
+        target = read_if_exists(spark, target_path, schema)
+        affected = None if target is None else touched_partitions(target, source, partition_col)
+        merged = combine(affected, source).select(*cols)
+        publish_partitions(spark, merged, target_path, [partition_col], first_load=target is None)
+        return None
     if not known:
         first = (combine(None, source) if combine else source).select(*cols)
         if count:

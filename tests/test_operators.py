@@ -197,3 +197,17 @@ def test_convex_hulls_match_direct_computation_across_small_batches(spark, sf000
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == {g: monotone_chain(pts) for g, pts in groups.items()}
+
+
+def test_tracked_merge_falls_back_beyond_the_bound(spark, monkeypatch):
+    from lakeforge.session import work_dir
+    monkeypatch.setattr(changes, "MAX_PRUNED_PARTITIONS", 2)
+    path = work_dir(spark, "t-bound")
+    known = set()
+    first = spark.createDataFrame([(1, 10, "a"), (2, 20, "b"), (3, 30, "c")], "k BIGINT, p BIGINT, v STRING")
+    assert changes.merge_into_known(spark, first, path, ["k", "p"], "p", known, count=True) == 3
+    assert changes.UNTRACKED in known
+    second = spark.createDataFrame([(2, 20, "B"), (4, 40, "d")], "k BIGINT, p BIGINT, v STRING")
+    assert changes.merge_into_known(spark, second, path, ["k", "p"], "p", known, count=True) == 1
+    got = rows_of(changes.read_table(spark, path, first.schema))
+    assert got == [(1, 10, "a"), (2, 20, "B"), (3, 30, "c"), (4, 40, "d")]
