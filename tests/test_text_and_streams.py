@@ -165,3 +165,19 @@ def test_bronze_archives_consumed_files(spark, sf0001):
     archived = glob.glob(f"{root}/archive/**/*.json", recursive=True)
     left = glob.glob(f"{src}/*.json")
     assert len(archived) >= 1 and len(archived) + len(left) == 3
+
+
+def test_decode_messages_types_and_bad_values(spark):
+    # Made-up message values: wrong field types, truncated JSON, NULL, an array.
+    vals = ['{"CreatedTime":"2019-02-05 10:00:00","Type":"BUY","Amount":"abc","BrokerCode":"X"}',
+            '{"CreatedTime":123,"Type":[1],"Amount":5,"BrokerCode":true}',
+            '{"CreatedTime":"2019-02-05 10:00:00","Type"', None, '[1,2]']
+    rows = [("k", v, "trades", 0, i, datetime(2019, 2, 5)) for i, v in enumerate(vals)]
+    rows.append(("s", '{"CreatedTime":"t","Reading":36.6}', "sensors", 0, 9, datetime(2019, 2, 5)))
+    rows.append(("w", '{"CreatedTime":"t"}', "weblog", 0, 10, datetime(2019, 2, 5)))
+    out = messages.decode_messages(spark.createDataFrame(rows, schemas.MESSAGE)).orderBy("offset")
+    got = [tuple(r) for r in out.select("created_time", "type", "amount", "broker_code", "reading").collect()]
+    assert got == [("2019-02-05 10:00:00", "BUY", None, "X", None), (None, None, 5.0, None, None),
+                   (None, None, None, None, None), (None, None, None, None, None),
+                   (None, None, None, None, None), ("t", None, None, None, 36.6),
+                   (None, None, None, None, None)]
