@@ -19,6 +19,23 @@ from lakeforge.session import work_dir
 from lakeforge.sources.tables import table
 
 
+#: The presentation table without its load time (DuckDB SQL over the feeds).
+RACE_RESULTS_WITHOUT_LOAD_TIME_SQL = """
+WITH cur AS ({current_results})
+SELECT c.raceId AS race_id, c.driverId AS driver_id, r.year AS race_year, r.name AS race_name,
+       TRY_STRPTIME(strftime(r.date, '%Y-%m-%d') || ' ' || r.time, '%Y-%m-%d %H:%M:%S') AS race_date,
+       ci.location AS circuit_location, d.name.forename || ' ' || d.name.surname AS driver_name,
+       d.number AS driver_number, d.nationality AS driver_nationality, k.name AS team, c.grid,
+       c.fastestLap AS fastest_lap, c.time AS race_time, c.points, c.position, c.file_date
+FROM cur c
+JOIN races r ON c.raceId = r.raceId
+JOIN circuits ci ON r.circuitId = ci.circuitId
+JOIN drivers d ON c.driverId = d.driverId
+JOIN constructors k ON c.constructorId = k.constructorId
+QUALIFY row_number() OVER (PARTITION BY c.raceId, c.driverId ORDER BY c.file_date DESC, c.resultId DESC) = 1
+"""
+
+
 def _current(spark: SparkSession, tables_dir: str, feed: str = "results",
              keep: list[str] | None = None) -> DataFrame:
     return racing.current_state(table(spark, tables_dir, feed), feed, keep)
