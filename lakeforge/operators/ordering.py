@@ -46,9 +46,14 @@ def rows_at_extreme(df: DataFrame, col: str, kind: str = "min",
     if not partition:
         # A scalar subquery: the extreme is computed once, then used as a literal.
         return df.filter(F.col(col) == df.select(fn(col)).scalar())
-    ext = df.groupBy(*partition).agg(fn(col).alias("__ext"))
-    joined = df.join(ext, list(partition), "inner")
-    return joined.filter(F.col(col) == F.col("__ext")).drop("__ext")
+    ext = df.groupBy(*[F.col(p).alias(f"__p{i}") for i, p in enumerate(partition)]).agg(
+        fn(col).alias("__ext"))
+    cond = None
+    for i, p in enumerate(partition):
+        c = df[p].eqNullSafe(ext[f"__p{i}"])  # a NULL partition key is a group of its own
+        cond = c if cond is None else cond & c
+    joined = df.join(ext, cond, "inner")
+    return joined.filter(F.col(col) == F.col("__ext")).select(*df.columns)
 
 
 def rank_top(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank",
