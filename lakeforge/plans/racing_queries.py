@@ -148,7 +148,8 @@ def fastest_laps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lap_stats_by_circuit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lap counts, totals, extremes, mean and date span per circuit."""
-    return racing.lap_stats_by_circuit(_current(spark, tables_dir, "lap_times", keep=["milliseconds"]),
+    return racing.lap_stats_by_circuit(_current(spark, tables_dir, "lap_times",
+                                                keep=["milliseconds", "time"]),
                                        table(spark, tables_dir, "races"))
 
 
