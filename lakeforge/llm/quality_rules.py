@@ -25,7 +25,6 @@ RULES = {
     "symbols_per_word": (0.05, 0.3),
     "repeated_words": (0.2, 0.5),
     "repeated_lines": (0.2, 0.5),
-    "most_common_word": (0.15, 0.4),
     "word_length_off": (3.0, 6.0),
     "shouting": (0.3, 0.7),
     "exclamations_per_word": (0.1, 0.4),
@@ -33,10 +32,13 @@ RULES = {
 }
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 GOOD_FROM = 0.5
+#: Votes (bad, none, good) expected of a rule in bad and in good documents, and
+#: how much that counts against the corpus: as this share of its documents.
+_IN_BAD, _IN_GOOD, TRUST = np.array([0.5, 0.2, 0.3]), np.array([0.01, 0.09, 0.9]), 0.01
 
 
-def _repeats(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: words in three-word windows that occur twice or more, and uses of the most common word."""
+def _repeats(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per text, the words in three-word windows that occur twice or more."""
     n, text = len(counts), np.repeat(np.arange(len(counts)), counts)
     salt = mix(text.astype(np.uint64) * GOLDEN)
     covered = np.zeros(len(words), bool)
@@ -48,12 +50,7 @@ def _repeats(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
         again = whole[order[np.append(same, False) | np.insert(same, 0, False)]] if len(keys) else whole
         for i in range(3):
             covered[again + i] = True
-    keys = words ^ salt
-    order = np.argsort(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] + np.uint64(1)))
-    most = np.zeros(n, np.int64)
-    np.maximum.at(most, text[order[starts]], np.diff(starts, append=len(keys)))
-    return np.bincount(text[covered], minlength=n), most
+    return np.bincount(text[covered], minlength=n)
 
 
 def _repeated_lines(text: str) -> tuple[int, int]:
@@ -66,7 +63,7 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, raw in text_chunks(batches):
         texts = [x.decode("utf-8", "surrogatepass") for x in raw]
         hashes, n_words = hashed_words(raw)
-        repeats, most = _repeats(hashes, n_words)
+        repeats = _repeats(hashes, n_words)
         chars = np.array([len(x) - sum(map(x.count, SPACES)) for x in texts], np.int64)
         symbols = np.array([sum(map(x.count, SYMBOLS)) for x in texts], np.int64)
         dup_lines, lines = np.array([_repeated_lines(x) for x in texts], np.int64).T
@@ -74,7 +71,7 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         capitals, digits = (np.array([len(x) - len(x.translate(None, drop)) for x in raw]) for drop in (ascii_uppercase.encode(), b"0123456789"))
         measures = {
             "symbols_per_word": symbols / words, "repeated_words": repeats / words, "repeated_lines": dup_lines / np.maximum(lines, 1),
-            "most_common_word": most / words, "word_length_off": np.abs(chars / words - 6), "shouting": capitals / some,
+            "word_length_off": np.abs(chars / words - 6), "shouting": capitals / some,
             "exclamations_per_word": np.array([x.count(b"!") for x in raw]) / words, "digits": digits / some,
         }
         votes = [(m <= RULES[k][0]).astype(int) - (m >= RULES[k][1]) for k, m in measures.items()]
@@ -93,7 +90,8 @@ def rule_weights(patterns: np.ndarray, counts: np.ndarray, passes: int = 50) ->
     shown = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
     for _ in range(passes):
         prior = ((good * counts).sum() + 1) / (counts.sum() + 2)
-        chance = np.stack([(shown * (side * counts)[:, None, None]).sum(axis=0) + 1 for side in (1 - good, good)])
+        chance = np.stack([(shown * (side * counts)[:, None, None]).sum(axis=0) + TRUST * counts.sum() * expected
+                           for side, expected in ((1 - good, _IN_BAD), (good, _IN_GOOD))])
         chance /= chance.sum(axis=2, keepdims=True)
         good = posterior(patterns, prior, chance)
     return prior, chance
@@ -113,7 +111,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     A document fails outright with fewer than 50 words, or when more than half
     of its words lie in repeated three-word windows; the others are kept from a
-    posterior of 0.5.  Null and empty texts have no words and fail.  Other
+    posterior of 0.5.  Rules are judged on the documents that don't fail outright.  Null and empty texts have no words and fail.  Other
     columns are ignored; repeated rows are judged alike.
 
     The vote patterns that reach the driver number at most three to the power
@@ -121,12 +119,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     measured = materialize(whole_texts(docs).mapInArrow(
         _measured, ", ".join(f"{c} long" for c in ("doc_id", *_COUNTS, "pattern"))), "quality")
-    seen = measured.where(F.col("n_words") > 0).groupBy("pattern").count().toPandas()
+    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
+    measured = measured.withColumn("base_failed", failed)
+    seen = measured.where("NOT base_failed").groupBy("pattern").count().toPandas()
     patterns = np.stack([seen["pattern"].to_numpy(int) // 3**i % 3 - 1 for i in range(len(RULES))], axis=1)
-    quality = posterior(patterns, *rule_weights(patterns, seen["count"].to_numpy(float))) if len(seen) else []
+    quality = posterior(patterns, *rule_weights(patterns, seen["count"].to_numpy(float)))
     known = docs.sparkSession.createDataFrame(
         [(int(p), float(q)) for p, q in zip(seen["pattern"], quality)], "pattern long, quality double")
-    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
-    return (measured.join(known, "pattern", "left").withColumn("base_failed", failed)
+    return (measured.join(known, "pattern", "left")
             .withColumn("quality", F.coalesce("quality", F.lit(0.0)))
             .select("doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & (F.col("quality") >= GOOD_FROM)).alias("kept"), "quality"))
