@@ -32,6 +32,9 @@ RULES = {
 }
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 GOOD_FROM = 0.5
+#: A rule calls at most this share of the good documents bad.  Without that, a
+#: kind of junk that only one rule sees would pass for good.
+MAX_FALSE_ALARMS = 0.01
 #: Votes (bad, none, good) expected of a rule in bad and in good documents, and
 #: how much that counts against the corpus: as this share of its documents.
 _IN_BAD, _IN_GOOD, TRUST = np.array([0.5, 0.2, 0.3]), np.array([0.01, 0.09, 0.9]), 0.01
@@ -93,6 +96,7 @@ def rule_weights(patterns: np.ndarray, counts: np.ndarray, passes: int = 50) ->
         chance = np.stack([(shown * (side * counts)[:, None, None]).sum(axis=0) + TRUST * counts.sum() * expected
                            for side, expected in ((1 - good, _IN_BAD), (good, _IN_GOOD))])
         chance /= chance.sum(axis=2, keepdims=True)
+        chance[1, :, 0] = np.minimum(chance[1, :, 0], MAX_FALSE_ALARMS)
         good = posterior(patterns, prior, chance)
     return prior, chance
 
