@@ -11,8 +11,8 @@ before a common limit are drawn: the work per document is about
 
 Bands of slots propose pairs and the bags themselves decide.  A bucket doesn't
 emit all its pairs: each member is first held against one member drawn as the
-bucket's leader, and only members that are still in different classes are then
-paired directly.
+bucket's leader, and only members that are still in different classes, and that
+their sketches call similar, are then paired directly.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two bags of similarity 0.8 share at least one band with probability 0.9995.
 BANDS, BAND_SLOTS = 32, 7
+#: Two bits of every slot make a sketch.  Bags of similarity 0.8 differ in 45 of
+#: its 448 bits on average, and in more than this with probability 0.001.
+SKETCH_WORDS, MOST_DIFFERENT = BANDS * BAND_SLOTS // 32, 69
 _INTERVAL = 0xD1342543DE82EF95
 #: Bits of a shingle's hash; the rest of the 64 number the texts hashed together.
 _HASH_BITS = np.uint64(44)
@@ -105,6 +108,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         both = mix(shingles + weights.astype(np.uint64) * GOLDEN)
         digests = [np.add.reduceat(mix(both ^ np.uint64(i)), starts).view(np.int64) for i in range(2)]
         bands = signatures(text, shingles, weights, BANDS * BAND_SLOTS).reshape(len(there), BANDS, BAND_SLOTS)
+        bits = np.stack([bands.reshape(len(there), -1) >> np.uint64(20 + i) & np.uint64(1) for i in range(2)], axis=2)
+        sketches = np.packbits(bits.reshape(len(there), -1).astype(bool), axis=1).view(np.int64)
         keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(there), 1))
         for i in range(BAND_SLOTS):
             keys = mix(keys * GOLDEN + bands[:, :, i])
@@ -114,9 +119,9 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ends = np.cumsum(np.add.reduceat(weights, starts))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.array(ids)[there]), *map(pa.array, digests),
-             pa.ListArray.from_arrays(np.arange(0, BANDS * len(there) + 1, BANDS, np.int32), keys.view(np.int64).ravel()),
+             *(pa.ListArray.from_arrays(np.arange(len(there) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (keys.view(np.int64), sketches)),
              pa.array([x.tobytes() for x in np.split(every, ends[:-1])], pa.binary())],
-            ["doc_id", "digest", "digest_2", "bands", "bag"])
+            ["doc_id", "digest", "digest_2", "bands", "sketch", "bag"])
 
 
 def _similarity(a: bytes, b: bytes) -> float:
@@ -171,7 +176,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     rows of one doc_id give repeated result rows.
     """
     prints = materialize(whole_texts(docs).mapInArrow(
-        _fingerprints, "doc_id long, digest long, digest_2 long, bands array<long>, bag binary"), "fingerprints")
+        _fingerprints, "doc_id long, digest long, digest_2 long, bands array<long>, sketch array<long>, bag binary"), "fingerprints")
     copies = materialize(prints.groupBy("digest", "digest_2").agg(
         F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands")), "copies")
     buckets = copies.select(F.explode("bands").alias("bucket"), F.col("first").alias("member"))
@@ -191,9 +196,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     open_rows = (shared.where("size > 2").join(roots, F.col("member") == F.col("node"), "left")
                  .select("bucket", "member", F.coalesce("root", "member").alias("root")))
     mixed = open_rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_rows = materialize(open_rows.join(mixed.select("bucket"), "bucket"), "open")
+    sketches = prints.select(F.col("doc_id").alias("member"), "sketch").dropDuplicates(["member"])
+    open_rows = materialize(open_rows.join(mixed.select("bucket"), "bucket").join(sketches, "member"), "open")
     x, y = open_rows.alias("x"), open_rows.alias("y")
-    apart = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")))
+    different = sum(F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH_WORDS))
+    apart = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & (different <= MOST_DIFFERENT))
              .select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b"))
              .distinct().join(led, ["a", "b"], "left_anti"))
     roots = connected(links.union(similar_pairs(apart, bags)))
