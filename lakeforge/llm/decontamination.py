@@ -1,8 +1,9 @@
 """Benchmark passages in documents, also with small edits.
 
-If a passage of n characters occurs with at most k edits, the two share at
-least n - q + 1 - k * q substrings of q characters (q-grams), and these lie on
-neighbouring diagonals (place in the text minus place in the passage).  Shared
+An edit changes at most q of a passage's substrings of q characters (q-grams).
+So a text that holds a passage of g different q-grams with at most k edits
+shares g - k * q of them, each at its first place in the passage, and these lie
+on neighbouring diagonals (place in the text minus place in the passage).  Shared
 q-grams are counted in overlapping bands of diagonals; only bands that reach
 the bound are aligned, within the band, to count the edits.
 """
@@ -24,6 +25,10 @@ Q = 8
 EDIT_SHARE = 0.1
 #: Characters of passages that are looked for in one pass over the documents.
 BLOCK_CHARS = 5_000_000
+#: A longer passage is looked for in pieces of at least this size.
+PIECE_CHARS = 1_000
+#: Bands that are aligned at once.
+_ALIGNED = 20_000
 _FILTER_BITS = 20
 
 
@@ -42,20 +47,28 @@ def _codes(text: str) -> tuple[np.ndarray, np.ndarray]:
     return points, mix(grams)
 
 
+def _pieces(text: str) -> list[str]:
+    """The text, or equal pieces of a long one; none if it is shorter than a q-gram."""
+    n = max(1, len(text) // PIECE_CHARS)
+    return [text[len(text) * i // n:len(text) * (i + 1) // n] for i in range(n)] if len(text) >= Q else []
+
+
 class Passages:
     """A block of passages with the places of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        items = [(i, x) for i, text in items if len(x := _plain(text)) >= Q]
+        items = [(i, piece) for i, text in items for piece in _pieces(_plain(text))]
         self.ids = np.array([i for i, _ in items], np.int64)
         self.lengths = np.array([len(x) for _, x in items], np.int64)
-        self.edits = np.minimum((self.lengths * EDIT_SHARE).astype(np.int64), (self.lengths - Q) // Q)
         self.points = [_codes(x)[0] for _, x in items]
-        grams = [_codes(x)[1] for _, x in items]
+        grams, places = zip(*(np.unique(_codes(x)[1], return_index=True) for _, x in items)) if items else ((), ())
+        self.different = np.array([len(g) for g in grams], np.int64)
+        # A repetitive passage has few different q-grams, and so may have fewer edits.
+        self.edits = np.minimum((self.lengths * EDIT_SHARE).astype(np.int64), (self.different - 1) // Q)
         codes = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(codes, kind="stable")
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])[order]
+        self.item = np.repeat(np.arange(len(items)), self.different)[order]
+        self.place = np.concatenate([np.zeros(0, np.int64), *places])[order]
         self.codes, self.first, self.count = np.unique(codes[order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.codes >> np.uint64(64 - _FILTER_BITS)] = True
@@ -75,7 +88,7 @@ class Passages:
         band = (np.repeat(at, each) - self.place[entry] + offset) // half[item]
         keys, shared = np.unique(np.concatenate([(item << 40) | (band + 1), (item << 40) | band]), return_counts=True)
         item, band = keys >> 40, (keys & ((1 << 40) - 1)) - 1
-        enough = shared >= self.lengths[item] - Q + 1 - self.edits[item] * Q
+        enough = shared >= self.different[item] - self.edits[item] * Q
         item, band = item[enough], band[enough]
         return item, band * half[item] - offset, 2 * half[item]
 
@@ -112,15 +125,17 @@ def _matched(block, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         item, diagonal, width = passages.bands(grams)
         if not len(item):
             continue
-        edits, end = passages.align(points, item, diagonal, width)
+        parts = [slice(i, i + _ALIGNED) for i in range(0, len(item), _ALIGNED)]
+        edits, end = (np.concatenate(x) for x in zip(*(passages.align(points, item[p], diagonal[p], width[p]) for p in parts)))
         near = edits <= passages.edits[item]
         starts = np.cumsum([0, *(len(x) + 1 for x in texts)])
         text = np.searchsorted(starts, end[near], side="right") - 1
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for t, i, cost, last in zip(text.tolist(), item[near].tolist(), edits[near].tolist(), end[near].tolist()):
+            i = int(passages.ids[i])
             if t < len(ids):
                 best[t, i] = min(best.get((t, i), (cost, last)), (cost, last))
-        rows = [(ids[t], int(passages.ids[i]), cost, int(last - starts[t] + 1)) for (t, i), (cost, last) in best.items()]
+        rows = [(ids[t], i, cost, int(last - starts[t] + 1)) for (t, i), (cost, last) in best.items()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "item_id", "edits", "end"])
 
@@ -139,7 +154,9 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits, end) for each benchmark passage that a document holds.
 
-    A passage counts with edits up to a tenth of its characters; letter case and
+    A passage counts with edits up to a tenth of its characters, fewer if it is
+    very repetitive.  Of one over 2,000 characters, a piece of 1,000 or more is
+    enough.  Letter case and
     the kind of white space don't matter.  ``end`` is where its best occurrence
     ends, in characters of the text with white space collapsed.  Passages under
     eight characters are not looked for.  Null and empty texts hold none;

@@ -163,7 +163,7 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in zip(ids, texts):
             split = text.translate(_WORDS).split()
             words = f" {b' '.join(split).decode('latin-1')} "
-            places = [(words.count(" ", 0, m.start()), label) for phrase, label in PHRASES.items() if phrase in words
+            places = [(words.count(" ", 1, m.start()), label) for phrase, label in PHRASES.items() if phrase in words
                       for m in re.finditer(f"(?<= )(?={phrase} )", words)]
             found, base = detect(words), {label for _, label in places}
             at = [i for i, _ in places] or [None]

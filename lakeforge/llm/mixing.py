@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType
 
 from lakeforge.llm.common import materialize
 
@@ -21,7 +22,7 @@ MAX_EPOCHS = 2.0
 _BINS = 4096
 
 
-@pandas_udf("long")
+@pandas_udf(LongType())
 def word_count(texts: pd.Series) -> pd.Series:
     """Runs of characters other than ASCII white space; null has none."""
     return texts.map(lambda x: len(x.encode("utf-8", "surrogatepass").split()) if x else 0).astype("int64")
