@@ -63,10 +63,10 @@ def convert_units(c, scale: float = 1.0, offset: float = 0.0, places: int | None
 
 def celsius_to_fahrenheit(c, places: int = 2) -> Column:
     """°C to °F, rounded half up (through a decimal, so 98.605 rounds up)."""
-    f = _col(c).cast("decimal(38,10)") * F.lit(9).cast("decimal(2,0)") / F.lit(5).cast("decimal(2,0)") + F.lit(32)
-    return F.round(f, places).cast("double")
+    f = _col(c).try_cast("decimal(38,10)") * F.lit(9).cast("decimal(2,0)") / F.lit(5).cast("decimal(2,0)") + F.lit(32)
+    return F.coalesce(F.round(f, places).cast("double"), F.round(_col(c) * 1.8 + 32, places))
 
 
 def round_half_up(c, places: int = 2) -> Column:
-    """Round a double half up on its decimal value, not its binary one."""
-    return F.round(_col(c).cast("decimal(38,10)"), places).cast("double")
+    """Round a double half up on its decimal value; one too large for a decimal as it is."""
+    return F.coalesce(F.round(_col(c).try_cast("decimal(38,10)"), places).cast("double"), F.round(_col(c), places))

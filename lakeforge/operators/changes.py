@@ -206,6 +206,23 @@ def read_partitions(spark: SparkSession, root: str, col: str, values, schema) ->
             .select(*[f.name for f in schema.fields]))
 
 
+def read_touched(spark: SparkSession, source: DataFrame, target_path: str,
+                 partition_col: str, known: set, schema) -> DataFrame:
+    """Rows of a tracked table in the partitions that ``source`` holds.
+
+    Few partitions are read by path; a source with very many is matched with a
+    semi-join.  Both give the same rows.
+    """
+    vals = None if UNTRACKED in known else partition_values(source, partition_col, MAX_PRUNED_PARTITIONS)
+    if vals is not None and len(vals) <= MAX_PRUNED_PARTITIONS:
+        return read_partitions(spark, target_path, partition_col, [v for v in vals if v in known], schema)
+    target = read_if_exists(spark, target_path, schema)
+    if target is None:
+        return spark.createDataFrame([], schema)
+    return (target.join(source.select(partition_col).distinct(), partition_col, "left_semi")
+            .select(*[f.name for f in schema.fields]))
+
+
 def merge_into_known(spark: SparkSession, source: DataFrame, target_path: str,
                      keys: Sequence[str], partition_col: str, known: set,
                      null_safe: bool = False, count: bool = False, combine=None,

@@ -113,10 +113,10 @@ def convex_hulls(points: DataFrame, group: str = "g", x: str = "x", y: str = "y"
                  buckets: int = HULL_BUCKETS) -> DataFrame:
     """(group_key, hull array<struct<x, y>>) per group of integer points.
 
-    Points with a NULL coordinate are skipped; a NULL group key is a group.
+    Points with a NULL coordinate or group key are skipped.
     """
     p = points.select(F.col(group).alias("g"), F.col(x).cast("int").alias("x"),
-                      F.col(y).cast("int").alias("y")).dropna(subset=["x", "y"])
+                      F.col(y).cast("int").alias("y")).dropna(subset=["g", "x", "y"])
     ext = p.groupBy("g", "x").agg(F.min("y").alias("lo"), F.max("y").alias("hi"))
     cand = ext.select(F.coalesce(F.col("g"), F.lit(0)).cast("bigint").alias("gv"),
                       F.col("g").isNull().alias("gnull"),

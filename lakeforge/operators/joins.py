@@ -1,23 +1,10 @@
-"""Join operators, including a size-checked broadcast lookup."""
+"""Join operators."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-#: Largest dimension (in rows) that :func:`lookup` will broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for
-    big inputs while giving a proven bound for small ones.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -27,17 +14,12 @@ def join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame
     return left.join(right, on, how)
 
 
-def lookup(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
     """Attach attributes from a dimension.
 
-    The dimension is broadcast only after its row count is proven to be at
-    most ``max_rows``; otherwise the join is left to the planner (a
-    sort-merge join with adaptive skew handling).  A missing key gives
-    NULL attributes with the default left join.
+    Spark broadcasts a dimension whose size in bytes allows it and else splits
+    skewed keys.  A missing key gives NULL attributes with the default left join.
     """
-    if fits_broadcast(dim, max_rows):
-        dim = F.broadcast(dim)
     return fact.join(dim, on, how)
 
 

@@ -56,8 +56,7 @@ def record_results_history(spark: SparkSession, raw_results: DataFrame, root: st
                                   file_date=d)
         src = relational.dedupe(src, KEYS, []).cache()
         schema = src.schema
-        touched = [x for x in changes.partition_values(src, "race_id") if x in known]
-        before = changes.read_partitions(spark, table_path, "race_id", touched, schema) if known else None
+        before = changes.read_touched(spark, src, table_path, "race_id", known, schema) if known else None
         hist = changes.record_changes(before, src.select(*KEYS, *VALUES), KEYS, v)
         hist.select(*HISTORY_COLUMNS).write.mode("append").parquet(history_path)
         changes.merge_into_known(spark, src, table_path, KEYS, "race_id", known)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.scalars import clean_number
@@ -23,10 +23,13 @@ def clean_catalog(apps: DataFrame) -> DataFrame:
                        clean_number("Price", "decimal(12,2)").alias("price"))
 
 
-def _report(df: DataFrame, name: str, value, k: int, tie: str = "app") -> DataFrame:
+def _report(df: DataFrame, name: str, value, k: int | None, tie: str = "app") -> DataFrame:
+    """The first ``k`` rows by value; without ``k`` all, for tables of one row per category."""
     scored = df.select("app", "category", value.cast("double").alias("value")).filter(
         F.col("value").isNotNull())
-    top = top_k(scored, [F.col("value").desc(), F.col(tie).asc()], k, rank_name="rank")
+    order = [F.col("value").desc(), F.col(tie).asc()]
+    top = (scored.withColumn("rank", F.row_number().over(Window.orderBy(*order))) if k is None
+           else top_k(scored, order, k, rank_name="rank"))
     return top.select(F.lit(name).alias("report"), F.col("rank").cast("int").alias("rank"),
                       "app", "category", "value")
 
@@ -41,10 +44,9 @@ def listing_leaders(catalog: DataFrame, k_reviews: int = 20, k_installs: int = 1
     apps = clean_catalog(catalog)
     by_category = (apps.groupBy("category").agg(F.sum("installs").alias("installs"))
                    .withColumn("app", F.lit(None).cast("string")))
-    n_categories = 1_000_000
     return (_report(apps, "reviews", F.col("reviews"), k_reviews)
             .unionByName(_report(apps, "installs", F.col("installs"), k_installs))
-            .unionByName(_report(by_category, "category_installs", F.col("installs"), n_categories,
+            .unionByName(_report(by_category, "category_installs", F.col("installs"), None,
                                  tie="category"))
             .unionByName(_report(apps.filter(F.col("type") == "Paid"), "paid_price", F.col("price"),
                                  k_paid)))

@@ -158,6 +158,7 @@ def process_fact(raw: DataFrame, feed: str, data_source: str | None = None,
     out = out.filter(F.col("file_date").isNotNull())
     if feed == "results":
         out = relational.dedupe(out, ["file_date", "race_id", "driver_id"], [F.col("result_id")])
+        out = relational.dedupe(out, ["file_date", *FACT_KEYS[feed]], [F.col("driver_id")])
     else:
         out = relational.dedupe(out, ["file_date", *FACT_KEYS[feed]], [])
     if data_source is not None:
@@ -219,22 +220,8 @@ RACE_RESULTS_COLUMNS = ["race_id", "driver_id", "race_year", "race_name", "race_
                         "points", "position", "file_date", "created_date"]
 
 
-def checked_dimensions(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Dimensions with a broadcast hint where their size is proven small.
-
-    Checking once lets a job that joins them many times (once per
-    delivery) skip repeated size checks; see :func:`_dim_join`.
-    """
-    from lakeforge.operators.joins import fits_broadcast
-    out = {k: (F.broadcast(v) if fits_broadcast(v) else v) for k, v in dims.items()}
-    out["_checked"] = True
-    return out
-
-
 def _dim_join(df: DataFrame, dims: dict, name: str, on, cols=None) -> DataFrame:
     dim = dims[name] if cols is None else dims[name].select(*cols)
-    if dims.get("_checked"):
-        return df.join(dim, on, "inner")
     return lookup(df, dim, on, "inner")
 
 

@@ -56,14 +56,14 @@ def race_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def driver_standings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver standings refreshed per delivery for the seasons it touches."""
-    runner = _runner(spark, tables_dir, "standings", ["results", "race_results", "standings"])
+    runner = _runner(spark, tables_dir, "standings", ["results", "race_results", "driver_standings"])
     runner.run(table(spark, tables_dir, "results"))
     return runner.table("driver_standings").select(*racing.standings_columns("driver"))
 
 
 def constructor_standings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team standings refreshed per delivery for the seasons it touches."""
-    runner = _runner(spark, tables_dir, "standings", ["results", "race_results", "standings"])
+    runner = _runner(spark, tables_dir, "standings", ["results", "race_results", "constructor_standings"])
     runner.run(table(spark, tables_dir, "results"))
     return runner.table("constructor_standings").select(*racing.standings_columns("team"))
 
@@ -226,8 +226,8 @@ def evolve_driver_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append rows carrying a new column; the stored schema widens on append."""
     drivers = table(spark, tables_dir, "drivers")
     path = work_dir(spark, "evolve") + "/drivers"
-    existing = drivers.filter(F.col("driverId") % 2 == 1).select("driverId", "driverRef", "dob")
-    incoming = drivers.filter(F.col("driverId") % 2 == 0).select("driverId", "driverRef", "dob",
+    existing = drivers.filter(F.pmod("driverId", F.lit(2)) == 1).select("driverId", "driverRef", "dob")
+    incoming = drivers.filter(F.pmod("driverId", F.lit(2)) == 0).select("driverId", "driverRef", "dob",
                                                                 "nationality")
     existing.write.mode("overwrite").parquet(path)
     incoming.write.mode("append").option("mergeSchema", True).parquet(path)

@@ -1,2 +1,2 @@
-WITH t AS (SELECT unnest(regexp_split_to_array(lower(text), '[^\p{L}\p{Nd}_]+')) AS word FROM documents WHERE text IS NOT NULL)
+WITH t AS (SELECT lower(unnest(regexp_split_to_array(text, '[^\p{L}\p{Nd}_]+'))) AS word FROM documents WHERE text IS NOT NULL)
 SELECT word, count(*) AS count FROM t WHERE word <> '' GROUP BY word

@@ -11,7 +11,7 @@ from lakeforge.functions.scalars import band
 from lakeforge.operators import graph, ml
 from lakeforge.operators.aggregates import product_of
 from lakeforge.operators.geometry import convex_hulls
-from lakeforge.operators.joins import filtered_join, fits_broadcast, lookup
+from lakeforge.operators.joins import filtered_join, lookup
 from lakeforge.operators.ordering import rows_at_extreme, top_k
 from lakeforge.operators.primes import filter_primes
 from lakeforge.session import work_dir
@@ -29,14 +29,8 @@ def balance_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_nation_pairs(region: DataFrame, nation: DataFrame) -> DataFrame:
-    """Cartesian product of two small dimensions (the pairing is the result).
-
-    The region side is broadcast only after its size is checked.
-    """
-    r = region.select("r_regionkey", "r_name")
-    if fits_broadcast(r, 10_000):
-        r = F.broadcast(r)
-    pairs = r.crossJoin(nation.select("n_nationkey", "n_name", "n_regionkey"))
+    """Cartesian product of two small dimensions (the pairing is the result)."""
+    pairs = region.select("r_regionkey", "r_name").crossJoin(nation.select("n_nationkey", "n_name", "n_regionkey"))
     return pairs.select("r_regionkey", "r_name", "n_nationkey", "n_name",
                         F.coalesce(F.col("n_regionkey") == F.col("r_regionkey"), F.lit(False))
                         .alias("same_region"))

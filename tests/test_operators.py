@@ -187,7 +187,7 @@ def test_convex_hulls_match_direct_computation_across_small_batches(spark, sf000
     li = spark.read.parquet(f"{sf0001}/lineitem.parquet").collect()
     groups = {}
     for r in li:
-        if r["l_partkey"] is None or r["l_quantity"] is None:
+        if None in (r["l_suppkey"], r["l_partkey"], r["l_quantity"]):
             continue
         groups.setdefault(r["l_suppkey"], []).append((int(r["l_quantity"]), r["l_partkey"] % 1000))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
