@@ -57,7 +57,7 @@ class Passages:
     """A block of passages with the places of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        items = [(i, piece) for i, text in items for piece in _pieces(_plain(text))]
+        items = [(i, piece) for i, text in items for piece in dict.fromkeys(_pieces(_plain(text)))]
         self.ids = np.array([i for i, _ in items], np.int64)
         self.lengths = np.array([len(x) for _, x in items], np.int64)
         self.points = [_codes(x)[0] for _, x in items]

@@ -37,7 +37,7 @@ EMPTY_SAFE = {
     "source_mix": lambda d: mixing.mix_sources(d, [3.0, 1.0]), "near_duplicates": near_duplicates.near_duplicate_classes,
     "licenses": license_scan.scan_licenses, "secrets": secret_scan.find_secrets,
     "classifier": lambda d: quality_classifier.classify_quality(d, d.select("doc_id", F.lit(1).alias("quality"))),
-    "passages": lambda d: decontamination.find_passages(d, d.select(F.col("doc_id").alias("item_id"), "text")),
+    "passages": lambda d: decontamination.find_passages(d, d.where("length(text) < 1000").select(F.col("doc_id").alias("item_id"), "text")),
 }
 
 
