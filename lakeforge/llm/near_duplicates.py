@@ -11,8 +11,9 @@ before a common limit are drawn: the work per document is about
 
 Bands of slots propose pairs and the bags themselves decide.  A bucket doesn't
 emit all its pairs: each member is first held against one member drawn as the
-bucket's leader, and only members that are still in different classes, and that
-their sketches call similar, are then paired directly.
+bucket's leader.  Members still in different classes are then paired directly,
+but only if their sketches call them similar and enough of each bag also occurs
+in other texts for the two to overlap that much at all.
 """
 
 from __future__ import annotations
@@ -139,6 +140,32 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        bags = [np.frombuffer(x.as_py(), "<u4") for x in batch["bag"]]
+        values, holders = np.concatenate(bags), np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in bags])
+        order = np.argsort(values)
+        values, holders = values[order], holders[order]
+        starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+        yield pa.RecordBatch.from_arrays([pa.array(values[starts].view(np.int32)), pa.array(np.minimum.reduceat(holders, starts)),
+                                          pa.array(np.maximum.reduceat(holders, starts))], ["value", "low", "high"])
+
+
+def shareable_sizes(bags: DataFrame) -> DataFrame:
+    """``doc_id``, the ``size`` of its bag, and how much of it (``shareable``) any other bag of the table has.
+
+    No two bags can have more in common than the smaller of their shareable parts.
+    """
+    alone = (bags.select("doc_id", "bag").mapInArrow(_holders, "value int, low long, high long")
+             .groupBy("value").agg(F.min("low").alias("doc_id"), F.max("high").alias("high")).where("doc_id = high")
+             .groupBy("doc_id").agg(F.count("*").alias("alone")))
+    size = (F.octet_length("bag") / 4).cast("long")
+    return bags.select("doc_id", size.alias("size")).join(alone, "doc_id", "left").select(
+        "doc_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shareable"))
+
+
 def similar_pairs(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The pairs (a, b) whose bags overlap enough, by exact count."""
     sides = (pairs.join(bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a")
@@ -196,11 +223,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     open_rows = (shared.where("size > 2").join(roots, F.col("member") == F.col("node"), "left")
                  .select("bucket", "member", F.coalesce("root", "member").alias("root")))
     mixed = open_rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    sketches = prints.select(F.col("doc_id").alias("member"), "sketch").dropDuplicates(["member"])
-    open_rows = materialize(open_rows.join(mixed.select("bucket"), "bucket").join(sketches, "member"), "open")
+    open_rows = materialize(open_rows.join(mixed.select("bucket"), "bucket"), "open")
+    open_texts = materialize(prints.select("doc_id", "sketch", "bag").join(
+        open_rows.select(F.col("member").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]), "open_texts")
+    open_rows = open_rows.join(materialize(open_texts.select(F.col("doc_id").alias("member"), "sketch").join(
+        shareable_sizes(open_texts).withColumnRenamed("doc_id", "member"), "member"), "sketches"), "member")
     x, y = open_rows.alias("x"), open_rows.alias("y")
     different = sum(F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH_WORDS))
-    apart = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & (different <= MOST_DIFFERENT))
+    # In common c of sizes m and n: the similarity is c / (m + n - c).
+    can_overlap = F.least("x.shareable", "y.shareable") * (1 + SIMILARITY) >= (F.col("x.size") + F.col("y.size")) * SIMILARITY - 1e-6
+    apart = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & can_overlap & (different <= MOST_DIFFERENT))
              .select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b"))
              .distinct().join(led, ["a", "b"], "left_anti"))
     roots = connected(links.union(similar_pairs(apart, bags)))

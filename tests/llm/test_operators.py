@@ -136,6 +136,13 @@ def test_near_duplicate_classes_are_the_components_of_all_similar_pairs(spark):
     assert near_duplicates.without_near_duplicates(documents(spark, texts)).count() == len(set(root))
 
 
+def test_shareable_part_of_a_bag_is_what_another_bag_has(spark):
+    bags = {1: [1, 2, 3, 4], 2: [3, 4, 5], 3: [9], 4: [2**32 - 1, 1], 5: [2**32 - 1]}
+    rows = spark.createDataFrame([(k, np.array(v, "<u4").tobytes()) for k, v in bags.items()], "doc_id long, bag binary")
+    want = {k: (len(v), sum(any(x in o for j, o in bags.items() if j != k) for x in v)) for k, v in bags.items()}
+    assert {r["doc_id"]: (r["size"], r["shareable"]) for r in near_duplicates.shareable_sizes(rows).collect()} == want
+
+
 def test_token_files_give_back_all_ids(spark, monkeypatch):
     texts = [*ODD, "a  b \n c   \n", "x\n y", " lead", "trail ", "tab\t\tx  ", prose(3), "<|endoftext|> it's"]
     path, plain = work_dir(spark, "t-tokens"), Tokenizer.from_file(jobs.tokenizer_file())
