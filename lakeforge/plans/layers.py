@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def promote_layer(spark: SparkSession, src_root: str, dst_root: str, tables: Iterable[str],
                   fn: Callable[[DataFrame], DataFrame], fmt: str = "parquet") -> list[str]:
@@ -25,7 +28,8 @@ def convert_to_columnar(spark: SparkSession, src: str, dst: str, schema, header:
 
     Values are read with the declared types and written unchanged (no
     whitespace trimming; NULL stays NULL).  The written row count is
-    observed during the write itself, not by a second scan.
+    observed during the write itself, not by a second scan; it is logged and
+    returned with the table.
     """
     from pyspark.sql import Observation
     from pyspark.sql import functions as F
@@ -36,4 +40,6 @@ def convert_to_columnar(spark: SparkSession, src: str, dst: str, schema, header:
     obs = Observation("written")
     out = rows.withColumn("loaded_at", F.current_timestamp()).observe(obs, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").parquet(dst)
-    return spark.read.parquet(dst), int(obs.get["rows"])
+    written = int(obs.get["rows"])
+    log.info("wrote %d rows to %s", written, dst)
+    return spark.read.parquet(dst), written

@@ -128,11 +128,21 @@ def distinct_drivers_per_season_job(spark: SparkSession, tables_dir: str) -> Dat
     return racing.distinct_per_season(_current(spark, tables_dir, keep=["constructor_id"]), table(spark, tables_dir, "races"))
 
 
-def orphan_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Processed results whose race, driver or constructor is missing."""
-    return racing.orphan_results(_current(spark, tables_dir, keep=["constructor_id"]), table(spark, tables_dir, "races"),
-                                 table(spark, tables_dir, "drivers"),
-                                 table(spark, tables_dir, "constructors"))
+def quarantine(bad: DataFrame, path: str) -> DataFrame:
+    """Write rows that failed a check to a table of their own, and return them from there."""
+    bad.write.mode("errorifexists").parquet(path)
+    return bad.sparkSession.read.schema(bad.schema).parquet(path)
+
+
+def orphan_results_job(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Processed results whose race, driver or constructor is missing, set apart in a quarantine table.
+
+    Without ``quarantine_path``, the table gets a fresh folder in the shared work folder.
+    """
+    orphans = racing.orphan_results(_current(spark, tables_dir, keep=["constructor_id"]), table(spark, tables_dir, "races"),
+                                    table(spark, tables_dir, "drivers"),
+                                    table(spark, tables_dir, "constructors"))
+    return quarantine(orphans, quarantine_path or work_dir(spark, "quarantine-orphan-results"))
 
 
 def missing_lap_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,9 +163,13 @@ def lap_stats_by_circuit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        table(spark, tables_dir, "races"))
 
 
-def lap_time_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lap rows whose time text disagrees with their milliseconds."""
-    return racing.lap_time_consistency(table(spark, tables_dir, "lap_times"))
+def lap_time_consistency_job(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Raw lap rows whose time text disagrees with their milliseconds, set apart in a quarantine table.
+
+    Without ``quarantine_path``, the table gets a fresh folder in the shared work folder.
+    """
+    return quarantine(racing.lap_time_consistency(table(spark, tables_dir, "lap_times")),
+                      quarantine_path or work_dir(spark, "quarantine-lap-times"))
 
 
 def describe_lap_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from helpers import rows_of
 from lakeforge.functions import bulletins, scalars, text
 from lakeforge.operators import changes
 from lakeforge.operators.geometry import convex_hulls
-from lakeforge.plans import racing, racing_queries
+from lakeforge.plans import layers, messages, racing, racing_queries
 from lakeforge.plans.racing_jobs import DeliveryRunner
 from lakeforge.session import work_dir
 from lakeforge.sinks.files import write_files
@@ -92,3 +92,28 @@ def test_evolved_schema_keeps_every_driver(spark, sf0001, tmp_dir):
     drivers = table(spark, sf0001, "drivers")
     drivers.withColumn("driverId", -F.col("driverId")).write.parquet(f"{tmp_dir}/drivers.parquet")
     assert racing_queries.evolve_driver_schema_job(spark, tmp_dir).count() == drivers.count()
+
+
+def test_message_fields_given_twice_or_of_another_type(spark):
+    # Message values made up for the test.
+    values = {'{"Reading":1.5,"Reading":1.5}': 1.5, '{"Reading":"1.5"}': None, '{"Reading":2': None, "{'Reading':2}": None,
+              '[{"Reading":2}]': None, '{"Reading":7,"Other":{"a":1,"a":2}}': 7.0, "": None}
+    rows = spark.createDataFrame([(v,) for v in values], "value string").selectExpr(
+        "value key", "'sensors' topic", "0 partition", "0L offset", "timestamp'2024-01-01' timestamp", "value")
+    decoded = messages.decode_messages(rows)
+    assert {r["key"]: r["reading"] for r in decoded.collect()} == values
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_rows_that_fail_a_check_are_set_apart(spark, tmp_dir):
+    spark.sql("SELECT 1L raceId, 2L driverId, 3 lap, '1:00.000' time, 60000 milliseconds UNION ALL "
+              "SELECT 1L, 2L, 4, '1:00.000', 60001").write.parquet(f"{tmp_dir}/lap_times.parquet")
+    found = racing_queries.lap_time_consistency_job(spark, tmp_dir, f"{tmp_dir}/bad")
+    assert [r["lap"] for r in found.collect()] == [r["lap"] for r in spark.read.parquet(f"{tmp_dir}/bad").collect()] == [4]
+
+
+def test_columnar_conversion_reports_its_rows(spark, tmp_dir, caplog):
+    spark.range(5).write.csv(f"{tmp_dir}/in", header=True)
+    with caplog.at_level("INFO", "lakeforge"):
+        assert layers.convert_to_columnar(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", "id long")[1] == 5
+    assert "wrote 5 rows" in caplog.text
