@@ -30,6 +30,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 #: Bytes of text that are hashed at once; a longer text is hashed on its own.
 CHUNK_BYTES = 2_000_000
+#: A shorter text counts as this many bytes, so that a chunk has a bounded number of texts.
+LEAST_BYTES = 500
 _STEP = 0x9E3779B97F4A7C15
 #: Kind of each byte: 0 white space, 1 anything else.
 WORDS = 1 - np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c")).astype(np.int8)
@@ -41,12 +43,12 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int],
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary())):
             text = text.as_py() or b""
-            if texts and size + len(text) > CHUNK_BYTES:
+            if texts and size + max(len(text), LEAST_BYTES) > CHUNK_BYTES:
                 yield ids, texts
                 ids, texts, size = [], [], 0
             ids.append(doc_id)
             texts.append(text)
-            size += len(text)
+            size += max(len(text), LEAST_BYTES)
     if texts:
         yield ids, texts
 

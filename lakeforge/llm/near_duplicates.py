@@ -12,8 +12,8 @@ before a common limit are drawn: the work per document is about
 Bands of slots propose pairs and the bags themselves decide.  A bucket doesn't
 emit all its pairs: each member is first held against one member drawn as the
 bucket's leader.  Members still in different classes are then paired directly,
-but only if their sketches call them similar and enough of each bag also occurs
-in other texts for the two to overlap that much at all.
+but only if their sketches call them similar and the parities of their bags don't
+rule it out.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.llm.common import GOLDEN, hashed_words, materialize, mix, text_chunks, whole_texts
@@ -35,6 +35,9 @@ BANDS, BAND_SLOTS = 32, 7
 #: Two bits of every slot make a sketch.  Bags of similarity 0.8 differ in 45 of
 #: its 448 bits on average, and in more than this with probability 0.001.
 SKETCH_WORDS, MOST_DIFFERENT = BANDS * BAND_SLOTS // 32, 69
+#: A bag's parities tell for each of so many parts of all values whether it holds an
+#: odd number of them.  Two bags differ in at least as many values as parities.
+PARITY_WORDS = 16
 _INTERVAL = 0xD1342543DE82EF95
 #: Bits of a shingle's hash; the rest of the 64 number the texts hashed together.
 _HASH_BITS = np.uint64(44)
@@ -117,12 +120,15 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         # The bag as 32-bit values: a repeated shingle gives one for each occurrence.
         nth = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
         every = (mix(np.repeat(shingles, weights) + nth.astype(np.uint64) * GOLDEN) >> np.uint64(32)).astype("<u4")
-        ends = np.cumsum(np.add.reduceat(weights, starts))
+        sizes = np.add.reduceat(weights, starts)
+        parities = np.zeros((len(there), PARITY_WORDS), np.uint64)
+        np.bitwise_xor.at(parities, (np.repeat(np.arange(len(there)), sizes), every // 64 % PARITY_WORDS),
+                          np.uint64(1) << (every % 64).astype(np.uint64))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.array(ids)[there]), *map(pa.array, digests),
-             *(pa.ListArray.from_arrays(np.arange(len(there) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (keys.view(np.int64), sketches)),
-             pa.array([x.tobytes() for x in np.split(every, ends[:-1])], pa.binary())],
-            ["doc_id", "digest", "digest_2", "bands", "sketch", "bag"])
+             *(pa.ListArray.from_arrays(np.arange(len(there) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (keys.view(np.int64), sketches, parities.view(np.int64))),
+             pa.array([x.tobytes() for x in np.split(every, np.cumsum(sizes)[:-1])], pa.binary())],
+            ["doc_id", "digest", "digest_2", "bands", "sketch", "parities", "bag"])
 
 
 def _similarity(a: bytes, b: bytes) -> float:
@@ -140,30 +146,9 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        bags = [np.frombuffer(x.as_py(), "<u4") for x in batch["bag"]]
-        values, holders = np.concatenate(bags), np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in bags])
-        order = np.argsort(values)
-        values, holders = values[order], holders[order]
-        starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-        yield pa.RecordBatch.from_arrays([pa.array(values[starts].view(np.int32)), pa.array(np.minimum.reduceat(holders, starts)),
-                                          pa.array(np.maximum.reduceat(holders, starts))], ["value", "low", "high"])
-
-
-def shareable_sizes(bags: DataFrame) -> DataFrame:
-    """``doc_id``, the ``size`` of its bag, and how much of it (``shareable``) any other bag of the table has.
-
-    No two bags can have more in common than the smaller of their shareable parts.
-    """
-    alone = (bags.select("doc_id", "bag").mapInArrow(_holders, "value int, low long, high long")
-             .groupBy("value").agg(F.min("low").alias("doc_id"), F.max("high").alias("high")).where("doc_id = high")
-             .groupBy("doc_id").agg(F.count("*").alias("alone")))
-    size = (F.octet_length("bag") / 4).cast("long")
-    return bags.select("doc_id", size.alias("size")).join(alone, "doc_id", "left").select(
-        "doc_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shareable"))
+def _different_bits(name: str, words: int) -> Column:
+    """In how many bits the array ``name`` of x differs from that of y."""
+    return sum(F.bit_count(F.get(f"x.{name}", F.lit(i)).bitwiseXOR(F.get(f"y.{name}", F.lit(i)))) for i in range(words))
 
 
 def similar_pairs(pairs: DataFrame, bags: DataFrame) -> DataFrame:
@@ -203,7 +188,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     rows of one doc_id give repeated result rows.
     """
     prints = materialize(whole_texts(docs).mapInArrow(
-        _fingerprints, "doc_id long, digest long, digest_2 long, bands array<long>, sketch array<long>, bag binary"), "fingerprints")
+        _fingerprints, "doc_id long, digest long, digest_2 long, bands array<long>, sketch array<long>, parities array<long>, bag binary"), "fingerprints")
     copies = materialize(prints.groupBy("digest", "digest_2").agg(
         F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands")), "copies")
     buckets = copies.select(F.explode("bands").alias("bucket"), F.col("first").alias("member"))
@@ -224,15 +209,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                  .select("bucket", "member", F.coalesce("root", "member").alias("root")))
     mixed = open_rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     open_rows = materialize(open_rows.join(mixed.select("bucket"), "bucket"), "open")
-    open_texts = materialize(prints.select("doc_id", "sketch", "bag").join(
-        open_rows.select(F.col("member").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]), "open_texts")
-    open_rows = open_rows.join(materialize(open_texts.select(F.col("doc_id").alias("member"), "sketch").join(
-        shareable_sizes(open_texts).withColumnRenamed("doc_id", "member"), "member"), "sketches"), "member")
+    sketches = prints.select(F.col("doc_id").alias("member"), "sketch", "parities", (F.octet_length("bag") / 4).alias("size"))
+    open_rows = open_rows.join(materialize(sketches.join(open_rows.select("member").distinct(), "member")
+                                           .dropDuplicates(["member"]), "sketches"), "member")
     x, y = open_rows.alias("x"), open_rows.alias("y")
-    different = sum(F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH_WORDS))
-    # In common c of sizes m and n: the similarity is c / (m + n - c).
-    can_overlap = F.least("x.shareable", "y.shareable") * (1 + SIMILARITY) >= (F.col("x.size") + F.col("y.size")) * SIMILARITY - 1e-6
-    apart = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & can_overlap & (different <= MOST_DIFFERENT))
+    alike = _different_bits("sketch", SKETCH_WORDS) <= MOST_DIFFERENT
+    # Bags of sizes m and n with c in common differ in m + n - 2c values, and their similarity is c / (m + n - c).
+    can_overlap = _different_bits("parities", PARITY_WORDS) * (1 + SIMILARITY) <= (F.col("x.size") + F.col("y.size")) * (1 - SIMILARITY) + 1e-6
+    apart = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & alike & can_overlap)
              .select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b"))
              .distinct().join(led, ["a", "b"], "left_anti"))
     roots = connected(links.union(similar_pairs(apart, bags)))

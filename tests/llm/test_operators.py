@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -136,11 +137,18 @@ def test_near_duplicate_classes_are_the_components_of_all_similar_pairs(spark):
     assert near_duplicates.without_near_duplicates(documents(spark, texts)).count() == len(set(root))
 
 
-def test_shareable_part_of_a_bag_is_what_another_bag_has(spark):
-    bags = {1: [1, 2, 3, 4], 2: [3, 4, 5], 3: [9], 4: [2**32 - 1, 1], 5: [2**32 - 1]}
-    rows = spark.createDataFrame([(k, np.array(v, "<u4").tobytes()) for k, v in bags.items()], "doc_id long, bag binary")
-    want = {k: (len(v), sum(any(x in o for j, o in bags.items() if j != k) for x in v)) for k, v in bags.items()}
-    assert {r["doc_id"]: (r["size"], r["shareable"]) for r in near_duplicates.shareable_sizes(rows).collect()} == want
+def test_bags_differ_in_no_fewer_values_than_parities():
+    rng = random.Random(3)
+    words = prose(1, 400).split()
+    texts = [" ".join(w if rng.random() > share else "new" + str(rng.random()) for w in words * (1 + i % 2))
+             for i, share in enumerate([0, 0, 0.01, 0.02, 0.05, 0.2, 1])]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    rows = [r for out in near_duplicates._fingerprints(iter([batch])) for r in out.to_pylist()]
+    for x in rows:
+        for y in rows:
+            values = set(np.frombuffer(x["bag"], "<u4").tolist()) ^ set(np.frombuffer(y["bag"], "<u4").tolist())
+            parities = sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in zip(x["parities"], y["parities"]))
+            assert parities <= len(values) and (parities > 0) == (len(values) > 0)
 
 
 def test_token_files_give_back_all_ids(spark, monkeypatch):
