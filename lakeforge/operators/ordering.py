@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,7 +21,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str | None
     """
     top = df.orderBy(*order).limit(k)
     if rank_name:
-        from pyspark.sql import Window
         top = top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
     return top
 
@@ -35,6 +34,27 @@ def top_groups(df: DataFrame, keys: Sequence[str], measure: Column, k: int,
     return top_k(agg, [F.col(name).desc(), *tie_break], k)
 
 
+def order_statistics(df: DataFrame, col: str, parts: int) -> list:
+    """The values that cut ``df`` into ``parts`` groups of equal size when sorted by ``col``.
+
+    The k-th of them is the smallest value that at least k of ``parts`` rows
+    don't exceed.  Values are counted first, then numbered within ranges, so
+    no task sorts the whole column.  NULLs are left out.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count("*").alias("n"))
+    dealt = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    sizes = dealt.groupBy("part").agg(F.sum("n").alias("size"))
+    # One row for each range.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    rows = df.where(F.col(col).isNotNull()).count()
+    cuts = F.array(*[F.lit(-(-k * rows // parts)) for k in range(1, parts)])
+    found = (dealt.join(ranges, "part").withColumn("upto", upto)
+             .select("value", F.explode(F.filter(cuts, lambda k: (k > F.col("upto") - F.col("n")) & (k <= F.col("upto"))))))
+    return sorted(r["value"] for r in found.collect())
+
+
 def rows_at_extreme(df: DataFrame, col: str, kind: str = "min",
                     partition: Sequence[str] = ()) -> DataFrame:
     """Every row tied at the min or max of ``col`` (globally or per partition).

@@ -2,16 +2,17 @@
 
 The history is an ordinary Parquet table appended once per load:
 the key, the row's values after the change (or the removed row for a
-delete), ``version`` and ``op``.  Any earlier state is rebuilt with
+delete), ``version``, ``op`` and ``changed_at``.  Any earlier state is rebuilt with
 :func:`lakeforge.operators.changes.as_of`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators import changes, relational
@@ -22,6 +23,8 @@ from lakeforge.sources.tables import table
 KEYS = ["result_id", "race_id"]
 VALUES = ["driver_id", "constructor_id", "grid", "position", "position_text", "position_order",
           "points", "laps", "milliseconds", "file_date"]
+#: No version is later than this one.
+LAST_VERSION = 2**31 - 1
 HISTORY_COLUMNS = [*KEYS, "version", "op", *VALUES]
 
 
@@ -38,13 +41,18 @@ class ResultsHistory:
         return self.versions[-2][0]
 
 
+def _at(changed: DataFrame, time: Column) -> DataFrame:
+    return changed.select(*HISTORY_COLUMNS, time.alias("changed_at"))
+
+
 def record_results_history(spark: SparkSession, raw_results: DataFrame, root: str,
                            cutoff_position: int = 10) -> ResultsHistory:
     """Load each results delivery in order, appending history rows per load.
 
     Version 0 adopts the table after the first delivery (every row an
     insert); version v follows delivery v+1; a final version deletes rows
-    placed beyond ``cutoff_position``.
+    placed beyond ``cutoff_position``.  A version's change time is midnight
+    UTC of its delivery date; the final one's is a day after the last.
     """
     table_path, history_path = f"{root}/results", f"{root}/history"
     versions = []
@@ -58,7 +66,7 @@ def record_results_history(spark: SparkSession, raw_results: DataFrame, root: st
         schema = src.schema
         before = changes.read_touched(spark, src, table_path, "race_id", known, schema) if known else None
         hist = changes.record_changes(before, src.select(*KEYS, *VALUES), KEYS, v)
-        hist.select(*HISTORY_COLUMNS).write.mode("append").parquet(history_path)
+        _at(hist, F.lit(d).cast("timestamp")).write.mode("append").parquet(history_path)
         changes.merge_into_known(spark, src, table_path, KEYS, "race_id", known)
         src.unpersist()
         versions.append((v, d))
@@ -66,7 +74,7 @@ def record_results_history(spark: SparkSession, raw_results: DataFrame, root: st
     current = changes.read_table(spark, table_path, schema)
     removed = current.filter(F.col("position") > cutoff_position)
     hist = changes.record_changes(None, removed.select(*KEYS, *VALUES), KEYS, last, op="delete")
-    hist.select(*HISTORY_COLUMNS).write.mode("append").parquet(history_path)
+    _at(hist, F.lit(dates[-1] + timedelta(days=1)).cast("timestamp")).write.mode("append").parquet(history_path)
     touched = removed.select("race_id").distinct()
     kept = changes.delete_where(current.join(touched, "race_id", "left_semi"),
                                 F.col("position") > cutoff_position)
@@ -94,6 +102,17 @@ def results_as_of_job(spark: SparkSession, tables_dir: str, version: int | None
     return changes.as_of(spark.read.parquet(rec.history_path), KEYS, v, VALUES)
 
 
+def results_at_time(history: DataFrame, as_of: str) -> DataFrame:
+    """Results as they stood at a point in time: after the latest version changed at or before it."""
+    upto = history.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp"))
+    return changes.as_of(upto, KEYS, LAST_VERSION, VALUES)
+
+
+def results_at_time_job(spark: SparkSession, tables_dir: str, as_of: str = "2021-07-01 00:00:00 UTC") -> DataFrame:
+    """Results as they stood at the given time."""
+    return results_at_time(spark.read.parquet(_recorded(spark, tables_dir).history_path), as_of)
+
+
 def results_history_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per history version with its delivery date and change counts."""
     rec = _recorded(spark, tables_dir)
@@ -114,8 +133,8 @@ def restore_deleted_results_job(spark: SparkSession, tables_dir: str,
     earlier = changes.as_of(history, KEYS, e, VALUES)
     restored = changes.restore_missing(current, earlier, KEYS)
     brought_back = earlier.join(current.select(*KEYS), KEYS, "left_anti")
-    (changes.record_changes(None, brought_back, KEYS, last + 1, op="insert")
-     .select(*HISTORY_COLUMNS).write.mode("append").parquet(rec.history_path))
+    (_at(changes.record_changes(None, brought_back, KEYS, last + 1, op="insert"), F.current_timestamp())
+     .write.mode("append").parquet(rec.history_path))
     return restored
 
 

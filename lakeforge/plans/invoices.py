@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.scalars import epoch_ms_to_timestamp, round_half_up
+from lakeforge.operators.ordering import order_statistics
+from lakeforge.session import work_dir
 from lakeforge.sources.tables import table
 
 HEADER_FIELDS = ["InvoiceNumber", "CreatedTime", "StoreID", "PosID", "CustomerType",
@@ -67,6 +69,76 @@ def encode_messages(invoices: DataFrame, key: str = "StoreID") -> DataFrame:
                            F.to_json(F.struct(*[F.col(c) for c in invoices.columns])).alias("value"))
 
 
+def once(invoices: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per invoice with the given columns and ``copies``, how often it was sent."""
+    rows = invoices.select("InvoiceNumber", F.struct(*columns).alias("invoice"))
+    return (rows.groupBy("InvoiceNumber").agg(F.first("invoice").alias("invoice"), F.count("*").alias("copies"))
+            .select("InvoiceNumber", "invoice.*", "copies"))
+
+
+def check_invoices(invoices: DataFrame) -> DataFrame:
+    """One row per invoice with ``copies`` and a flag for each fault; flags are never NULL.
+
+    ``no_items``: the item array is NULL or empty.  ``count_differs``:
+    NumberOfItems isn't its length.  ``total_differs``: TotalAmount is more
+    than half a cent away from the sum of the items.
+    """
+    items = F.coalesce(F.size("InvoiceLineItems"), F.lit(0))
+    items = F.when(items > 0, items).otherwise(0)
+    total = F.aggregate("InvoiceLineItems", F.lit(0.0), lambda x, item: x + F.coalesce(item["TotalValue"], F.lit(0.0)))
+    same_total = F.abs(F.col("TotalAmount") - F.coalesce(total, F.lit(0.0))) <= 0.005
+    return once(invoices, *[c for c in invoices.columns if c != "InvoiceNumber"]).withColumns({
+        "no_items": items == 0,
+        "count_differs": ~F.coalesce(F.col("NumberOfItems") == items, F.lit(False)),
+        "total_differs": ~F.coalesce(same_total, F.lit(False))})
+
+
+def separate_faulty_invoices(invoices: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
+    """Write faulty invoices with their faults to one table and all others to another; return the faulty ones."""
+    checked = check_invoices(invoices).checkpoint()
+    faulty = F.col("no_items") | F.col("count_differs") | F.col("total_differs")
+    checked.where(faulty).write.parquet(quarantine_path)
+    checked.where(~faulty).select(*invoices.columns).write.parquet(clean_path)
+    return invoices.sparkSession.read.schema(checked.schema).parquet(quarantine_path)
+
+
+def items_bought_together(invoices: DataFrame) -> DataFrame:
+    """Each pair of items on one invoice, with support, confidence both ways, and lift.
+
+    Copies of an invoice, and an item listed twice on it, count once.
+    """
+    codes = F.array_distinct(F.filter(F.transform("InvoiceLineItems", lambda x: x["ItemCode"]), lambda x: x.isNotNull()))
+    baskets = once(invoices, codes.alias("items")).where(F.size("items") > 0).select("items").checkpoint()
+    n = baskets.count()
+    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("invoices"))
+    pairs = (baskets.select("items", F.explode("items").alias("item1"))
+             .select("item1", F.explode(F.filter("items", lambda x: x > F.col("item1"))).alias("item2"))
+             .groupBy("item1", "item2").agg(F.count("*").alias("together")))
+    first, second = (counts.select(F.col("item").alias(f"item{i}"), F.col("invoices").alias(f"n{i}")) for i in (1, 2))
+    together = F.col("together")
+    return pairs.join(first, "item1").join(second, "item2").select(
+        "item1", "item2", "together", (together / n).alias("support"), (together / F.col("n1")).alias("confidence"),
+        (together / F.col("n2")).alias("reverse_confidence"),
+        (together * F.lit(float(n)) / (F.col("n1") * F.col("n2"))).alias("lift"))
+
+
+def customer_segments(invoices: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of every loyalty card, each scored from 1 to 5.
+
+    A score is 1 and one more for each fifth of the cards that have a smaller
+    value; equal values get equal scores.  Copies of an invoice count once.
+    """
+    cards = (once(invoices.where(F.col("CustomerCardNo").isNotNull()), "CustomerCardNo", "CreatedTime", "TotalAmount")
+             .groupBy("CustomerCardNo")
+             .agg(epoch_ms_to_timestamp(F.max("CreatedTime")).alias("last_purchase"), F.count("*").alias("purchases"),
+                  round_half_up(F.sum("TotalAmount"), 2).alias("spend"))).checkpoint()
+    scores = {"recency_score": "last_purchase", "frequency_score": "purchases", "spend_score": "spend"}
+    for name, measure in scores.items():
+        above = [(F.col(measure) > F.lit(x)).cast("int") for x in order_statistics(cards, measure, 5)]
+        cards = cards.withColumn(name, sum(above, F.lit(1)))
+    return cards
+
+
 def spend_by_card_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per card over the invoice table."""
     return spend_by_card(table(spark, tables_dir, "invoices"))
@@ -85,3 +157,20 @@ def invoice_local_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_invoice_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invoice as a JSON message keyed by store."""
     return encode_messages(table(spark, tables_dir, "invoices"))
+
+
+def invoice_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices that fail a check, set apart from the clean ones, with the reasons."""
+    root = work_dir(spark, "checked-invoices")
+    return separate_faulty_invoices(table(spark, tables_dir, "invoices"), f"{root}/quarantine", f"{root}/clean").select(
+        "InvoiceNumber", "copies", "no_items", "count_differs", "total_differs")
+
+
+def items_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item pairs over the invoice table."""
+    return items_bought_together(table(spark, tables_dir, "invoices"))
+
+
+def customer_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every loyalty card in the invoice table."""
+    return customer_segments(table(spark, tables_dir, "invoices"))

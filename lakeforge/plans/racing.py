@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.scalars import combine_timestamp
@@ -424,6 +424,24 @@ def parsed_lap_ms(c: str = "time") -> Column:
     return F.when(ok, total)
 
 
+def lap_leaders(laps: DataFrame) -> DataFrame:
+    """Who leads each race after every lap, by how much, and where the lead changes.
+
+    A driver counts after a lap only if all laps up to it are there.  Ties go
+    to the smallest driver id.
+    """
+    driven = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    elapsed = (laps.where("lap >= 1").withColumns({"elapsed_ms": F.sum(F.col("milliseconds").cast("long")).over(driven),
+                                                  "laps": F.count("milliseconds").over(driven)})
+               .where("laps = lap"))
+    order = Window.partitionBy("race_id", "lap").orderBy("elapsed_ms", "driver_id")
+    leaders = elapsed.withColumns({"place": F.row_number().over(order), "next_ms": F.lead("elapsed_ms").over(order)}).where("place = 1")
+    earlier = F.lag("driver_id").over(Window.partitionBy("race_id").orderBy("lap"))
+    return leaders.select("race_id", "lap", F.col("driver_id").alias("leader_id"), "elapsed_ms",
+                          (F.col("next_ms") - F.col("elapsed_ms")).alias("gap_ms"),
+                          F.coalesce(earlier != F.col("driver_id"), F.lit(False)).alias("lead_changed"))
+
+
 def lap_time_consistency(raw_laps: DataFrame) -> DataFrame:
     """Lap rows whose time text does not match their milliseconds."""
     out = raw_laps.select("raceId", "driverId", "lap", "time", "milliseconds",

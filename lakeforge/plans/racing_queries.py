@@ -151,6 +151,11 @@ def missing_lap_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     _current(spark, tables_dir, "lap_times", keep=[]))
 
 
+def race_lap_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leader, gap and change of lead after every lap of every race."""
+    return racing.lap_leaders(_current(spark, tables_dir, "lap_times", keep=["milliseconds"]))
+
+
 def fastest_laps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every lap tied at its race's fastest time."""
     return racing.fastest_laps(_current(spark, tables_dir, "lap_times", keep=["milliseconds", "time"]))

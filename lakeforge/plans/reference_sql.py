@@ -15,7 +15,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 SHARED = ("current_results", "current_lap_times", "results_history", "decoded_messages",
           "part_edges", "part_bfs", "unescaped_bulletins", "calculated_points")
 #: Files that are job SQL but are also embedded by other jobs.
-EMBEDDED = ("results_as_of", "part_graph_degrees", "item_cosine_similarity")
+EMBEDDED = ("results_as_of", "part_graph_degrees", "parse_access_log", "item_cosine_similarity")
 
 
 def _raw(name: str) -> str:

@@ -181,3 +181,26 @@ def test_decode_messages_types_and_bad_values(spark):
                    (None, None, None, None, None), (None, None, None, None, None),
                    (None, None, None, None, None), ("t", None, None, None, 36.6),
                    (None, None, None, None, None)]
+
+
+def test_visits_end_after_more_than_thirty_minutes(spark):
+    from lakeforge.plans.messages import web_visits
+    # Made-up requests: a gap of exactly 30 minutes, one of a second more, and rows to leave out.
+    rows = [("a.b", f"07/Feb/2019:{t} +0000", s, n) for t, s, n in
+            [("10:30:00", 404, 5), ("10:00:00", 200, None), ("11:00:01", 500, None)]]
+    rows += [("", "07/Feb/2019:10:00:00 +0000", 200, 1), ("a.b", "31/Feb/2019:10:00:00 +0000", 200, 1), ("a.b", "", 200, 1)]
+    got = web_visits(spark.createDataFrame(rows, "host string, timestamp string, status int, content_size int"))
+    assert sorted((r.started_at.minute, r.ended_at.minute, r.requests, r.errors, r.bytes) for r in got.collect()) == [
+        (0, 0, 1, 1, 0), (0, 30, 2, 1, 5)]
+
+
+def test_messages_land_once_and_again_on_replay(spark, sf0001, tmp_dir):
+    from lakeforge.sources.tables import table
+    from lakeforge.streaming.jobs import land_messages
+    source = table(spark, sf0001, "messages")
+    source.repartition(3).write.parquet(f"{tmp_dir}/in")
+    for _ in range(2):
+        landed = land_messages(spark, f"{tmp_dir}/in", f"{tmp_dir}/bronze", f"{tmp_dir}/first", max_files=1)
+        assert landed.count() == source.count()
+    landed = land_messages(spark, f"{tmp_dir}/in", f"{tmp_dir}/bronze", f"{tmp_dir}/again", since="2019-02-08 00:00:00 UTC")
+    assert landed.count() == source.count() + source.where("timestamp >= '2019-02-08'").count()
