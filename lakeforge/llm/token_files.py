@@ -47,27 +47,33 @@ class PieceEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self._numbers: dict[str, int] = {}
+        # A text's first piece has no space before it, so these are numbered apart from the others.
+        self._first: dict[str, int] = {}
+        self._later: dict[str, int] = {}
         self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _learn(self, known: dict[str, int], pieces: list[str], before: str) -> None:
+        """Number the pieces that ``known`` lacks, and keep the ids of each with ``before`` in front."""
+        new = [x for x in dict.fromkeys(pieces) if x not in known]
+        ids = [x.ids for x in self._tokenizer.encode_batch_fast([before + x for x in new], add_special_tokens=False)]
+        known.update(zip(new, range(len(self._starts) - 1, len(self._starts) - 1 + len(new))))
+        self._ids = np.concatenate([self._ids, *(np.array(x, np.uint32) for x in ids)])
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in turn, and the number of ids of each text."""
-        if len(self._numbers) > _KNOWN_PIECES:
+        if len(self._first) + len(self._later) > _KNOWN_PIECES:
             self._clear()
-        numbers, pieces, counts = self._numbers, [], []
+        first, later, counts = [], [], []
         for text in texts:
             parts = _SPLIT.split(text) if _UNSPLIT.search(text) else text.split(" ")
-            # A text's first piece has no space before it; the mark keeps it apart from the others.
-            parts[0] = "\0" + parts[0]
+            first.append(parts[0])
+            later += parts[1:]
             counts.append(len(parts))
-            pieces += parts
-        new = [x for x in dict.fromkeys(pieces) if x not in numbers]
-        found = self._tokenizer.encode_batch_fast([x[1:] if x[:1] == "\0" else " " + x for x in new], add_special_tokens=False)
-        ids = [x.ids for x in found]
-        numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
-        self._ids = np.concatenate([self._ids, *(np.array(x, np.uint32) for x in ids)])
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
-        which = np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces))
+        self._learn(self._first, first, "")
+        self._learn(self._later, later, " ")
+        which = np.insert(np.fromiter(map(self._later.__getitem__, later), np.int64, len(later)),
+                          np.cumsum([0, *counts])[:-1] - np.arange(len(texts)), [self._first[x] for x in first])
         lengths = self._starts[which + 1] - self._starts[which]
         ends = np.cumsum(lengths)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._starts[which] - ends + lengths, lengths)

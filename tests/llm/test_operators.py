@@ -152,7 +152,7 @@ def test_bags_differ_in_no_fewer_values_than_parities():
 
 
 def test_token_files_give_back_all_ids(spark, monkeypatch):
-    texts = [*ODD, "a  b \n c   \n", "x\n y", " lead", "trail ", "tab\t\tx  ", prose(3), "<|endoftext|> it's"]
+    texts = [*ODD, "a  b \n c   \n", "x\n y", " lead", "trail ", "tab\t\tx  ", prose(3), "<|endoftext|> it's", " \0abc", "word \0abc", "\0abc abc"]
     path, plain = work_dir(spark, "t-tokens"), Tokenizer.from_file(jobs.tokenizer_file())
     token_files.write_tokens(documents(spark, texts).repartition(3), path, jobs.tokenizer_file())
     rows, at, every = sorted(token_files.read_tokens(spark, path).collect(), key=lambda r: r["doc_id"]), 0, []
