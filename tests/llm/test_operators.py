@@ -193,10 +193,18 @@ def test_classifier_on_held_out_documents(spark):
 
 def test_url_rules_and_mined_rules(spark):
     urls = ["http://a.ads.net/x", "http://Ads.NET", "x://sub.example.net/en/1?q", "no scheme", None, "http://shop.example.com/promo/9"]
-    urls += [f"http://h{i}.net/promo/{i}" for i in range(50)] + [f"http://h{i}.org/fr/{i}" for i in range(50)]
+    urls += [f"http://casino.h{i}.net/promo/{i}" for i in range(50)] + [f"http://h{i}.org/fr/{i}" for i in range(50)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     rows = sorted(url_filter.filter_urls(pages, jobs.URL_RULES).collect(), key=lambda r: r["page_id"])
     assert [(r["host"], r["path"], r["rule"]) for r in rows[:5]] == [
         ("a.ads.net", "/x", "net/"), ("ads.net", "", None), ("sub.example.net", "/en/1", "example.net/en/"), ("", "", None), ("", "", None)]
     assert rows[2]["verdict"] == "allow" and rows[5]["verdict"] == "block" and rows[3]["verdict"] == "allow"
     assert url_filter.filter_urls(pages.limit(0), jobs.URL_RULES).count() == 0
+
+
+def test_listed_rules_teach_nothing_about_other_urls(spark):
+    urls = ["http://shop.example.com/sale/1", "http://a.big-casino.example.com/en/1", "http://lucky-win.example.com/en/1", "http://casino.example.net/en/1"]
+    urls += [f"http://h{i}.net/sale/{i}" for i in range(50)] + [f"http://casino-win.h{i}.org/{i}" for i in range(50)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {r["page_id"]: r["verdict"] for r in url_filter.filter_urls(pages, jobs.URL_RULES).collect()}
+    assert [verdicts[i] for i in range(5)] == ["allow", "block", "block", "allow", "block"]
