@@ -2,7 +2,7 @@
 
 A text is reduced to its lower-case words, so line breaks and punctuation don't
 matter.  A rule is a regular expression over those words with a keyword that
-must occur first; one pass of a keyword automaton picks the rules to try.  Of
+must occur first, if it has any; one pass of a keyword automaton picks the rules to try.  Of
 two detections, the one of the earlier rule stands and suppresses those inside
 its interval.
 """
@@ -116,6 +116,37 @@ public-domain | (?:released|dedicated|placed) (?:in|to|into) the public domain /
 all-rights-reserved | all rights reserved
 proprietary | proprietary and confidential
 """
+#: label | sentences of the license's own text, as patterns over lower-case words; "..." stands for up to 150 words.
+#: Texts that open alike are told apart by what follows, the longest first.
+TEXTS = """
+apache-1.1 | redistribution and use in source and binary forms ... the end user documentation included with the redistribution ... used to endorse or promote products derived from this software
+bsd-4-clause | redistribution and use in source and binary forms ... all advertising materials mentioning features or use of this software ... used to endorse or promote products derived from this software
+bsd-3-clause | redistribution and use in source and binary forms ... used to endorse or promote products derived from this software
+bsd-2-clause | redistribution and use in source and binary forms ... materials provided with the distribution this software is provided
+bsd | redistribution and use in source and binary forms with or without modification are permitted
+x11 | permission is hereby granted free of charge to any person obtaining a copy of this software ... shall be included in all copies ... except as contained in this notice
+ncsa | permission is hereby granted free of charge to any person obtaining a copy of this software ... to deal with the software without restriction
+mit-0 | permission is hereby granted free of charge to any person obtaining a copy of this software ... is furnished to do so the software is provided
+mit | permission is hereby granted free of charge to any person obtaining a copy of this software
+bsl-1.0 | permission is hereby granted free of charge to any person or organization obtaining a copy of the software
+ofl-1.1 | permission is hereby granted free of charge to any person obtaining a copy of the font software
+isc | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that
+0bsd | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software
+postgresql | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+zlib | the origin of this software must not be misrepresented you must not claim that you wrote the original software
+unlicense | this is free and unencumbered software released into the public domain
+apache-2.0 | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+mpl-2.0 | each contributor hereby grants you a world wide royalty free non exclusive license(?: a)? under intellectual property rights other than patent or trademark
+agpl-3.0 | gnu affero general public license as published by the free software foundation(?: either)? version 3 / gnu affero general public license is a free copyleft license
+lgpl-3.0 | gnu lesser general public license as published by the free software foundation(?: either)? version 3 / gnu lesser general public license incorporates the terms and conditions of version 3
+lgpl-2.1 | gnu lesser general public license as published by the free software foundation(?: either)? version 2 1 / this license the lesser general public license applies to some specially designated software
+lgpl-2.0 | gnu library general public license as published by the free software foundation(?: either)? version 2 / this license the library general public license applies to some specially designated
+gpl-3.0 | gnu general public license as published by the free software foundation(?: either)? version 3 / gnu general public license is a free copyleft license
+gpl-2.0 | gnu general public license as published by the free software foundation(?: either)? version 2 / gnu general public license is intended to guarantee your freedom to share and change free software
+artistic-1.0 | the copyright holder maintains some semblance of artistic control over the development of the package
+cc0-1.0 | affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders
+"""
+_TEXT_SCORE, _GAP = 1.0, "(?: [^ ]+){0,150}?"
 #: How a license may be mentioned, best evidence first: pattern around the name, score.
 FORMS = (
     ("spdx license identifier {}", 1.0),
@@ -133,10 +164,11 @@ def _keywords(pattern: str) -> frozenset[str]:
 
 @cache
 def rules() -> tuple[list[tuple[str, re.Pattern, frozenset[str], float]], ahocorasick.Automaton]:
-    """(label, pattern, keywords, score) in order of priority, by form of mention and then as listed; the keywords' automaton."""
-    rows = [line.split(" | ") for line in LICENSES.strip().splitlines()]
-    every = [(label, re.compile(f" {pattern}(?= )"), _keywords(pattern), score)
-             for form, score in FORMS for label, names in rows for name in names.split(" / ") for pattern in [form.format(name)]]
+    """(label, pattern, keywords, score) in order of priority, own texts first, then by form of mention and as listed; the keywords' automaton."""
+    every = [(label, re.compile(f" {pattern.replace(' ...', _GAP)}(?= )"), _keywords(pattern), score)
+             for listed, forms in ((TEXTS, (("{}", _TEXT_SCORE),)), (LICENSES, FORMS)) for form, score in forms
+             for label, names in (line.split(" | ") for line in listed.strip().splitlines())
+             for name in names.split(" / ") for pattern in [form.format(name)]]
     automaton = ahocorasick.Automaton()
     for word in frozenset().union(*(words for _, _, words, _ in every)):
         automaton.add_word(word, word)
@@ -149,7 +181,7 @@ def detect(words: str) -> list[tuple[int, int, str, float]]:
     every, automaton = rules()
     there = {word for _, word in automaton.iter(words)}
     found: list[tuple[int, int, str, float]] = []
-    for label, pattern, keywords, score in every if there else ():
+    for label, pattern, keywords, score in every:
         if keywords <= there:
             for m in pattern.finditer(words):
                 if not any(a <= m.start() and m.end() <= b for a, b, _, _ in found):

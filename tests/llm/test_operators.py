@@ -80,6 +80,28 @@ def test_licenses_and_their_places(spark):
     assert (b["labels"], b["score"], b["n_base"]) == ("gpl-3.0", 1.0, 0) and c["labels"] == ""
 
 
+PERMISSION = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+              "files (the \"Software\"), to deal {} the Software without restriction, including the rights to use, copy and sell copies, and "
+              "to permit persons to whom the Software is furnished to do so")
+REDISTRIBUTION = ("Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following "
+                  "conditions are met: 1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form "
+                  "must reproduce it in the documentation and/or other materials provided with the distribution. ")
+ENDORSE = "Neither the name of X nor the names of its contributors may be used to endorse or promote products derived from this software. "
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("CC BY-SA 4.0", {"cc-by", "cc-by-sa-4.0"}), ("лицензия MS-PL", {"ms-pl"}),
+    (PERMISSION.format("in") + ", subject to the following conditions:", {"mit"}), (PERMISSION.format("in") + ". THE SOFTWARE IS PROVIDED", {"mit-0"}),
+    (PERMISSION.format("with"), {"ncsa"}),
+    (REDISTRIBUTION + "THIS SOFTWARE IS PROVIDED BY X", {"bsd-2-clause"}), (REDISTRIBUTION + ENDORSE + "THIS SOFTWARE IS PROVIDED BY X", {"bsd-3-clause"}),
+    (REDISTRIBUTION + "3. All advertising materials mentioning features or use of this software must say so. " + ENDORSE, {"bsd-4-clause"}),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3", {"gpl", "gpl-3.0"}),
+    ("This is free and unencumbered software released into the public domain.", {"unlicense"})])
+def test_licenses_are_known_by_their_own_text(text, labels):
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    assert next(license_scan._scanned(iter([batch])))["labels"].to_pylist() == [",".join(sorted(labels))]
+
+
 def test_quality_counts_and_verdicts(spark):
     junk = [" ".join(w + "***" for w in prose(i).split()) for i in range(10)]
     texts = ["a b c a b c\n\nx y\nx y\n" + prose(0), *map(prose, range(1, 60)), *junk, "same words again " * 40]
