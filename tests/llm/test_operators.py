@@ -63,6 +63,16 @@ def test_personal_data_spans(spark, tmp_dir):
     assert empty["spans"] == "" and empty["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+@pytest.mark.parametrize("text, ibans", [
+    ("IBAN AT61 1904 3002 3457 3201 BIC ABCDEFGH", ["AT61 1904 3002 3457 3201"]),
+    ("BE68539007547034 BANK", ["BE68539007547034"]),
+    ("AT61 1904 3002 3457 3201 DE89 3704 0044 0532 0130 00 EUR", ["AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00"]),
+    ("NO93 8601 1117 947, AT61 1904 3002 3457 3202 BIC", ["NO93 8601 1117 947"])])
+def test_an_iban_ends_where_its_country_says(spark, text, ibans):
+    spans = jobs.find_personal_data(documents(spark, [text])).first()["spans"]
+    assert [text[x["start"]:x["end"]] for x in spans if x["kind"] == "iban"] == ibans
+
+
 def test_secrets_are_those_of_a_plain_scan():
     texts = ['API_KEY: "abcdefghijkl" token=short AKIA' + "A1" * 8, "0123456789abcdef0 ghp_" + "a" * 36, "paſsword=abcdefghijklmnop", prose(1)]
     possible = secret_scan.candidates([t.encode() for t in texts])
