@@ -39,7 +39,7 @@ RULES = {
     "npm": (r"npm_[A-Za-z0-9]{36}", 0, 0),
     "pypi": (r"pypi-[A-Za-z0-9_-]{50,}", 0, 0),
     "web_token": (r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 0),
-    "url_login": (r"[a-z][a-z0-9+]{2,10}://[^\s/:@]{1,64}:[^\s/:@]{3,64}@", 0, 0),
+    "url_login": (r"[a-z][a-z0-9+]{2,10}://[^\s/:@]++:[^\s/:@]{3,}+@", 0, 0),
 }
 _MOST_STRINGS = 64
 

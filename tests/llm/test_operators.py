@@ -82,6 +82,14 @@ def test_secrets_are_those_of_a_plain_scan():
     assert 3 not in possible["assign"] and possible["hex"].tolist() == [0, 1, 2, 3]
 
 
+def test_logins_in_urls_may_be_long():
+    # The login is made up for the test.
+    text = f"see https://{'user' * 20}:{'a1B2' * 21}@host/x"
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    spans = next(secret_scan._scanned(iter([batch])))["spans"].to_pylist()[0]
+    assert [(x["kind"], x["start"], x["end"]) for x in spans if x["kind"] == "url_login"] == [("url_login", 4, text.index("host"))]
+
+
 def test_licenses_and_their_places(spark):
     texts = ["Licensed under the\nApache License, Version 2.0. See the MIT License", "SPDX-License-Identifier: GPL-3.0", "cc bypass"]
     a, b, c = sorted(license_scan.scan_licenses(documents(spark, texts)).collect(), key=lambda r: r["doc_id"])
