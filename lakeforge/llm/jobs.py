@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import decontamination, mixing, near_duplicates, token_files
+from lakeforge.llm import decontamination, mixing, near_duplicates, repeated_passages, token_files
 from lakeforge.llm.license_scan import scan_licenses
 from lakeforge.llm.personal_data import find_personal_data
 from lakeforge.llm.quality_classifier import classify_quality
@@ -92,3 +92,9 @@ def quality_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on every page's URL."""
     return filter_urls(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in repeated passages, and a hash of the others."""
+    return repeated_passages.remove_repeated_passages(table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
