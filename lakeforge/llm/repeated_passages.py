@@ -63,9 +63,11 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     forks = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.max(F.col("places") == 1).alias("open")).where("n > 1 AND open").select("anchor")
     forked = distinct.join(forks, "anchor", "left_semi").select("first.*", (F.col("places") == 1).alias("open"))
     at_doc = forked.groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "open")).alias("paths"))
-    single = materialize(by_doc.join(at_doc, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "paths").dropDuplicates(["doc_id"])
+    single = materialize(by_doc.join(at_doc, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "paths")
                          .mapInArrow(lambda batches: _windows(batches, window), "hash long, doc long, start int, open boolean"), "windows")
-    shared = single.groupBy("hash").agg(F.count("*").alias("n"), F.max("open").alias("open")).where("n > 1 AND open").select("hash")
+    # Equal rows give the same place again, which is not a second one.
+    place = F.xxhash64("doc", "start")
+    shared = single.groupBy("hash").agg(F.min(place).alias("one"), F.max(place).alias("other"), F.max("open").alias("open")).where("one != other AND open").select("hash")
     part = single.where("open").join(shared, "hash", "left_semi").select("doc", "start", F.lit(window).alias("size"))
     return whole.unionByName(part)
 
