@@ -9,11 +9,8 @@ documents in a seeded order until the target is met.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import LongType
 
 from lakeforge.llm.common import materialize
 
@@ -22,10 +19,9 @@ MAX_EPOCHS = 2.0
 _BINS = 4096
 
 
-@pandas_udf(LongType())
-def word_count(texts: pd.Series) -> pd.Series:
+def word_count(text: str) -> Column:
     """Runs of characters other than ASCII white space; null has none."""
-    return texts.map(lambda x: len(x.encode("utf-8", "surrogatepass").split()) if x else 0).astype("int64")
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def _draw(seed: int) -> Column:
@@ -78,7 +74,9 @@ def mix_sources(docs: DataFrame, weights: list[float], budget_share: float = 1.5
     ``weights`` go to the sources in order of code points, null last, and
     repeat.  A source's ``taken`` add up to its rounded target, and no document
     gives more than ``max_epochs`` times its size, rounded up to whole epochs.
-    Reruns agree.  Documents without words take part with size 0.  Columns of
+    Reruns agree.  Documents without words take part with size 0.  Rows that are
+    equal in source and doc_id are taken alike; if a source's cut falls on one,
+    its total is off by what the others give.  Columns of
     ``docs`` other than doc_id, text and source are kept unless they bear one
     of the new names.
     """

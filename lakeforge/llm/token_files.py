@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, count
 import re
 
 import numpy as np
@@ -25,16 +26,34 @@ from tokenizers import Tokenizer
 from lakeforge.llm.common import text_chunks, whole_texts
 
 END_ID = 0
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 _RANK_BITS = 512
 _KNOWN_PIECES = 1_000_000
+#: Pieces that are encoded as one text.
+_RUN = 32
 #: A space may open a new piece unless white space stands on both of its sides.
 _UNSPLIT = re.compile(r" (?=\s|\Z)")
 _SPLIT = re.compile(r"(?<!\s) | (?=\S)")
+#: A piece without a space, white space at its ends or a special token. With a space before each, such pieces in a row are encoded as if alone.
+_PLAIN = re.compile(r"[^\s<](?:[^ <]*[^\s<])?").fullmatch
 _LEVEL = pa.struct([("bytes", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 _TYPES = {"part": pa.int32(), "start": pa.int64(), "n_tokens": pa.int64(), "doc_ids": pa.binary(), "counts": pa.binary(), "levels": pa.list_(_LEVEL)}
 _SCHEMA = "part int, start long, n_tokens long, doc_ids binary, counts binary, levels array<struct<bytes: binary, more: binary, ranks: binary>>"
 
 
+class _Numbers(dict):
+    """Numbers texts in the order in which they are first looked up, and lists the new ones."""
+
+    def __init__(self, numbers: Iterator[int]):
+        self.numbers, self.new = numbers, []
+
+    def __missing__(self, text: str) -> int:
+        self.new.append(text)
+        number = self[text] = next(self.numbers)
+        return number
+
+
 class PieceEncoder:
     """Encodes texts by way of the ids of their pieces, which it remembers.
 
@@ -44,37 +63,60 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._clear()
-
-    def _clear(self) -> None:
+        names = self._tokenizer.get_vocab()
+        self._after_space = np.zeros(max(names.values()) + 1, bool)
+        self._after_space[[i for name, i in names.items() if name.startswith(_SPACE)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all pieces."""
+        numbers = count()
         # A text's first piece has no space before it, so these are numbered apart from the others.
-        self._first: dict[str, int] = {}
-        self._later: dict[str, int] = {}
-        self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, known: dict[str, int], pieces: list[str], before: str) -> None:
-        """Number the pieces that ``known`` lacks, and keep the ids of each with ``before`` in front."""
-        new = [x for x in dict.fromkeys(pieces) if x not in known]
-        ids = [x.ids for x in self._tokenizer.encode_batch_fast([before + x for x in new], add_special_tokens=False)]
-        known.update(zip(new, range(len(self._starts) - 1, len(self._starts) - 1 + len(new))))
-        self._ids = np.concatenate([self._ids, *(np.array(x, np.uint32) for x in ids)])
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
+        self._first, self._later = _Numbers(numbers), _Numbers(numbers)
+        self._ids = np.zeros(0, np.uint32)
+        self._starts, self._lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in turn, and how many each has."""
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts
+
+    def _learn(self) -> None:
+        """Keep the ids of all pieces that were numbered since the last call."""
+        plain, other = [], [("", x) for x in self._first.new]
+        for piece in self._later.new:
+            plain.append(piece) if _PLAIN(piece) else other.append((" ", piece))
+        ids, _ = self._encode([" " + " ".join(plain[i:i + _RUN]) for i in range(0, len(plain), _RUN)])
+        # Only the first id of a plain piece begins with its space.
+        starts = np.flatnonzero(self._after_space[ids])
+        if len(starts) != len(plain):
+            raise ValueError("the tokenizer doesn't split texts at spaces as byte-level vocabularies do")
+        more, counts = self._encode([before + x for before, x in other])
+        lengths = np.concatenate([np.diff(starts, append=len(ids)), counts])
+        known = [(self._later if before else self._first)[x] for before, x in other]
+        numbers = np.array([*map(self._later.__getitem__, plain), *known], np.int64)
+        size = len(self._starts) + len(numbers)
+        self._starts, self._lengths = np.resize(self._starts, size), np.resize(self._lengths, size)
+        self._starts[numbers] = len(self._ids) + np.cumsum(lengths) - lengths
+        self._lengths[numbers] = lengths
+        self._ids = np.concatenate([self._ids, ids, more])
+        self._first.new, self._later.new = [], []
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in turn, and the number of ids of each text."""
-        if len(self._first) + len(self._later) > _KNOWN_PIECES:
-            self._clear()
+        if len(self._starts) > _KNOWN_PIECES:
+            self.forget()
         first, later, counts = [], [], []
         for text in texts:
             parts = _SPLIT.split(text) if _UNSPLIT.search(text) else text.split(" ")
             first.append(parts[0])
             later += parts[1:]
             counts.append(len(parts))
-        self._learn(self._first, first, "")
-        self._learn(self._later, later, " ")
         which = np.insert(np.fromiter(map(self._later.__getitem__, later), np.int64, len(later)),
                           np.cumsum([0, *counts])[:-1] - np.arange(len(texts)), [self._first[x] for x in first])
-        lengths = self._starts[which + 1] - self._starts[which]
+        self._learn()
+        lengths = self._lengths[which]
         ends = np.cumsum(lengths)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._starts[which] - ends + lengths, lengths)
         bounds = np.append(0, ends)[np.cumsum([0, *counts])]
@@ -129,6 +171,8 @@ def _packed(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         row = [part, start, len(ids), np.array(doc_ids, "<i8").tobytes(), counts.astype("<u4").tobytes(), pack(ids)]
         yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _TYPES.values())], list(_TYPES))
         start += len(ids)
+    # The worker lives on for other tasks, which need the memory.
+    encode.forget()
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
