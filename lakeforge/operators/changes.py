@@ -8,6 +8,7 @@ change touches (staged first, because a job cannot overwrite its own input).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -190,8 +191,10 @@ def partition_values(df: DataFrame, partition_col: str, limit: int | None = None
 
 
 def partition_path(root: str, col: str, value) -> str:
-    """Folder of one partition of an integer-keyed table."""
-    return f"{root.rstrip('/')}/{col}={value}"
+    """Folder of one partition, named as Spark names it."""
+    name = "__HIVE_DEFAULT_PARTITION__" if value is None or value == "" else re.sub(
+        r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(value))
+    return f"{root.rstrip('/')}/{col}={name}"
 
 
 def read_partitions(spark: SparkSession, root: str, col: str, values, schema) -> DataFrame:
@@ -326,10 +329,36 @@ def refresh_affected(spark: SparkSession, source: DataFrame, changed: DataFrame,
     """Recompute in full only the ``key`` values that ``changed`` touches.
 
     ``compute`` maps the source rows of the affected keys to the rows to
-    publish; the result replaces those partitions of the target.
+    publish; they replace those partitions of the target, also where none is
+    left.  The source must not be the target itself.
     """
-    affected = touched_partitions(source, changed, key)
-    return overwrite_partitions(spark, compute(affected), target_path, key)
+    return replace_partitions(spark, compute(touched_partitions(source, changed, key)), changed, target_path, key)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, changed: DataFrame, target_path: str,
+                       partition_col: str) -> DataFrame:
+    """Overwrite exactly the partitions that ``changed`` names with ``rows``.
+
+    A partition without a new row is overwritten with an empty file, as a
+    dynamic overwrite would leave its old rows.  Only such partitions are
+    listed on the driver.  ``rows`` must not be read from the target; running
+    this again with the same input leaves the same table.
+    """
+    rows = rows.select(*[c for c in rows.columns if c != partition_col], partition_col).persist()
+    try:
+        before = read_if_exists(spark, target_path, rows.schema)
+        emptied = [] if before is None else [r[0] for r in (
+            before.select(partition_col).distinct()
+            .join(changed.select(partition_col).distinct().alias("c"), before[partition_col].eqNullSafe(F.col(f"c.{partition_col}")), "left_semi")
+            .join(rows.select(partition_col).distinct().alias("r"), before[partition_col].eqNullSafe(F.col(f"r.{partition_col}")), "left_anti").collect())]
+        writer = rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col)
+        writer.option("partitionOverwriteMode", "static" if before is None else "dynamic").parquet(target_path)
+        nothing = spark.createDataFrame([], rows.drop(partition_col).schema)
+        for value in emptied:
+            nothing.write.mode("overwrite").parquet(partition_path(target_path, partition_col, value))
+    finally:
+        rows.unpersist()
+    return read_table(spark, target_path, rows.schema)
 
 
 # ---------------------------------------------------------------------------
@@ -358,9 +387,16 @@ def record_changes(before: DataFrame | None, changed: DataFrame, keys: Sequence[
 
 
 def as_of(history: DataFrame, keys: Sequence[str], version: int,
-          value_cols: Sequence[str]) -> DataFrame:
-    """Table contents at ``version``: latest row per key at or before it, minus deletes."""
-    upto = history.filter(F.col("version") <= version)
+          value_cols: Sequence[str], snapshot: tuple[int, DataFrame] | None = None) -> DataFrame:
+    """Table contents at ``version``: latest row per key at or before it, minus deletes.
+
+    A ``snapshot`` (its version, at most ``version``, and the table then) takes
+    the place of all changes up to it, so that only later ones are read.
+    """
+    upto = history.filter(F.col("version") <= version).select(*keys, *value_cols, "version", "op")
+    if snapshot is not None:
+        base = snapshot[1].select(*keys, *value_cols).withColumns({"version": F.lit(snapshot[0]), "op": F.lit("insert")})
+        upto = upto.filter(F.col("version") > snapshot[0]).unionByName(base)
     packed = F.struct(F.col("version"), F.col("op"), *[F.col(c) for c in value_cols])
     latest = upto.groupBy(*keys).agg(F.max(packed).alias("_h"))
     return (latest.filter(F.col("_h.op") != "delete")

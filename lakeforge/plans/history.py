@@ -9,13 +9,12 @@ delete), ``version``, ``op`` and ``changed_at``.  Any earlier state is rebuilt w
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeforge.operators import changes, relational
+from lakeforge.operators import changes
 from lakeforge.plans import racing
 from lakeforge.session import work_dir
 from lakeforge.sources.tables import table
@@ -28,60 +27,72 @@ LAST_VERSION = 2**31 - 1
 HISTORY_COLUMNS = [*KEYS, "version", "op", *VALUES]
 
 
+#: A snapshot of the table is kept for every so many versions.
+SNAPSHOT_EVERY = 8
+
+
 @dataclass
 class ResultsHistory:
     """Where a recorded history lives and which version is which."""
 
     history_path: str
-    table_path: str
+    snapshot_path: str
     versions: list[tuple[int, object]]  # (version, delivery date or None for the delete)
 
     @property
     def last_delivery_version(self) -> int:
         return self.versions[-2][0]
 
+    def results_as_of(self, spark: SparkSession, version: int) -> DataFrame:
+        """The results at a version: the nearest snapshot before it and the changes since."""
+        history = spark.read.parquet(self.history_path)
+        base = version - version % SNAPSHOT_EVERY
+        if version < 0 or base > self.versions[-1][0]:
+            return changes.as_of(history, KEYS, version, VALUES)
+        snapshot = spark.read.parquet(f"{self.snapshot_path}/version={base}")
+        return changes.as_of(history, KEYS, version, VALUES, (base, snapshot))
+
+
+def _write(changed: DataFrame, path: str) -> None:
+    """Append history rows; a version has a folder of its own, so a read takes only the versions that it needs."""
+    changed.select(*HISTORY_COLUMNS, "changed_at").write.mode("append").partitionBy("version").parquet(path)
 
-def _at(changed: DataFrame, time: Column) -> DataFrame:
-    return changed.select(*HISTORY_COLUMNS, time.alias("changed_at"))
+
+def results_changes(raw_results: DataFrame, versions: DataFrame, cutoff_position: int = 10) -> DataFrame:
+    """What each delivery inserts or updates, and what a final delete removes, in one pass.
+
+    ``versions`` numbers the deliveries (``file_date``, ``version``).  The rows
+    of a key are compared with each other only, so no delivery is replayed.
+    """
+    rows = racing.process_fact(raw_results, "results").join(F.broadcast(versions), "file_date")
+    per_key = Window.partitionBy(*KEYS).orderBy("version")
+    rows = rows.withColumn("op", F.when(F.lag("version").over(per_key).isNull(), "insert").otherwise("update"))
+    rows = rows.withColumn("is_last", F.lead("version").over(per_key).isNull()).withColumn("changed_at", F.col("file_date").cast("timestamp"))
+    last = versions.agg((F.max("version") + 1).alias("version"), (F.date_add(F.max("file_date"), 1)).cast("timestamp").alias("changed_at"))
+    removed = (rows.where(F.col("is_last") & (F.col("position") > cutoff_position)).drop("version", "changed_at", "op")
+               .crossJoin(F.broadcast(last)).withColumn("op", F.lit("delete")))
+    return rows.unionByName(removed).select(*HISTORY_COLUMNS, "changed_at")
 
 
 def record_results_history(spark: SparkSession, raw_results: DataFrame, root: str,
                            cutoff_position: int = 10) -> ResultsHistory:
-    """Load each results delivery in order, appending history rows per load.
+    """Write the history of all results deliveries, with snapshots.
 
-    Version 0 adopts the table after the first delivery (every row an
-    insert); version v follows delivery v+1; a final version deletes rows
-    placed beyond ``cutoff_position``.  A version's change time is midnight
-    UTC of its delivery date; the final one's is a day after the last.
+    Version 0 is the table after the first delivery (every row an insert);
+    version v follows delivery v+1; a final version deletes rows placed beyond
+    ``cutoff_position``.  A version's change time is midnight UTC of its
+    delivery date; the final one's is a day after the last.
     """
-    table_path, history_path = f"{root}/results", f"{root}/history"
-    versions = []
-    schema = None
-    known: set = set()
     dates = racing.deliveries(raw_results)
-    for v, d in enumerate(dates):
-        src = racing.process_fact(raw_results.filter(F.col("file_date") == F.lit(d)), "results",
-                                  file_date=d)
-        src = relational.dedupe(src, KEYS, []).cache()
-        schema = src.schema
-        before = changes.read_touched(spark, src, table_path, "race_id", known, schema) if known else None
-        hist = changes.record_changes(before, src.select(*KEYS, *VALUES), KEYS, v)
-        _at(hist, F.lit(d).cast("timestamp")).write.mode("append").parquet(history_path)
-        changes.merge_into_known(spark, src, table_path, KEYS, "race_id", known)
-        src.unpersist()
-        versions.append((v, d))
-    last = len(dates)
-    current = changes.read_table(spark, table_path, schema)
-    removed = current.filter(F.col("position") > cutoff_position)
-    hist = changes.record_changes(None, removed.select(*KEYS, *VALUES), KEYS, last, op="delete")
-    _at(hist, F.lit(dates[-1] + timedelta(days=1)).cast("timestamp")).write.mode("append").parquet(history_path)
-    touched = removed.select("race_id").distinct()
-    kept = changes.delete_where(current.join(touched, "race_id", "left_semi"),
-                                F.col("position") > cutoff_position)
-    changes.publish_partitions(spark, kept.select(*current.columns), table_path, ["race_id"],
-                               first_load=False)
-    versions.append((last, None))
-    return ResultsHistory(history_path, table_path, versions)
+    recorded = ResultsHistory(f"{root}/history", f"{root}/snapshots", [*enumerate(dates), (len(dates), None)])
+    versions = spark.createDataFrame([(d, v) for v, d in enumerate(dates)], "file_date DATE, version INT")
+    _write(results_changes(raw_results, versions, cutoff_position), recorded.history_path)
+    history, snapshot = spark.read.parquet(recorded.history_path), None
+    for version in range(0, len(dates) + 1, SNAPSHOT_EVERY):
+        path = f"{recorded.snapshot_path}/version={version}"
+        changes.as_of(history, KEYS, version, VALUES, snapshot).write.parquet(path)
+        snapshot = version, spark.read.parquet(path)
+    return recorded
 
 
 def _recorded(spark: SparkSession, tables_dir: str) -> ResultsHistory:
@@ -98,8 +109,7 @@ def results_change_history_job(spark: SparkSession, tables_dir: str) -> DataFram
 def results_as_of_job(spark: SparkSession, tables_dir: str, version: int | None = None) -> DataFrame:
     """Results as they stood at ``version`` (default: after the last delivery)."""
     rec = _recorded(spark, tables_dir)
-    v = rec.last_delivery_version if version is None else version
-    return changes.as_of(spark.read.parquet(rec.history_path), KEYS, v, VALUES)
+    return rec.results_as_of(spark, rec.last_delivery_version if version is None else version)
 
 
 def results_at_time(history: DataFrame, as_of: str) -> DataFrame:
@@ -126,15 +136,12 @@ def restore_deleted_results_job(spark: SparkSession, tables_dir: str,
                                 earlier_version: int | None = None) -> DataFrame:
     """Insert-only merge of rows deleted since ``earlier_version``; recorded as a version."""
     rec = _recorded(spark, tables_dir)
-    history = spark.read.parquet(rec.history_path)
     last = rec.versions[-1][0]
-    e = rec.last_delivery_version if earlier_version is None else earlier_version
-    current = changes.as_of(history, KEYS, last, VALUES)
-    earlier = changes.as_of(history, KEYS, e, VALUES)
+    current = rec.results_as_of(spark, last)
+    earlier = rec.results_as_of(spark, rec.last_delivery_version if earlier_version is None else earlier_version)
     restored = changes.restore_missing(current, earlier, KEYS)
     brought_back = earlier.join(current.select(*KEYS), KEYS, "left_anti")
-    (_at(changes.record_changes(None, brought_back, KEYS, last + 1, op="insert"), F.current_timestamp())
-     .write.mode("append").parquet(rec.history_path))
+    _write(changes.record_changes(None, brought_back, KEYS, last + 1, op="insert").withColumn("changed_at", F.current_timestamp()), rec.history_path)
     return restored
 
 

@@ -269,18 +269,30 @@ def standings_columns(entity: str) -> list[str]:
 
 
 def top_ten_points(delivery_rows: DataFrame, dims: dict[str, DataFrame],
-                   cutoff: int = 10) -> DataFrame:
-    """A delivery's top-ten finishes scored as ``cutoff + 1 - position``."""
+                   cutoff: int = 10, keep: Sequence[str] = ()) -> DataFrame:
+    """A delivery's top-ten finishes scored as ``cutoff + 1 - position``, with the columns of ``keep``."""
     top = delivery_rows.filter(F.col("position").isNotNull() & (F.col("position") <= cutoff))
     top = _dim_join(top, dims, "races", "race_id", ["race_id", "race_year"])
     top = _dim_join(top, dims, "drivers", "driver_id", ["driver_id", "driver_name"])
     top = _dim_join(top, dims, "constructors", "constructor_id",
                     ["constructor_id", F.col("team").alias("team_name")])
     return top.select("race_year", "team_name", "driver_id", "driver_name", "race_id",
-                      "position", "points",
+                      "position", "points", *[c for c in keep if c in top.columns],
                       (F.lit(cutoff + 1) - F.col("position")).cast("int").alias("calculated_points"))
 
 
+def scored_results(raw: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """What merging every delivery's scored finishes in order leaves, without the load times.
+
+    Of a driver's finishes in one race, the first delivery names season, team and
+    driver, and the last one gives position and points.
+    """
+    top = top_ten_points(process_fact(raw, "results", keep=["constructor_id", "position", "points"]), dims, keep=["file_date"])
+    first, last = ["race_year", "team_name", "driver_name"], ["position", "points", "calculated_points"]
+    merged = top.groupBy("driver_id", "race_id").agg(F.min(F.struct("file_date", *first)).alias("first"), F.max(F.struct("file_date", *last)).alias("last"))
+    return merged.select("driver_id", "race_id", *[f"first.{c}" for c in first], *[f"last.{c}" for c in last])
+
+
 CALCULATED_COLUMNS = ["race_year", "team_name", "driver_id", "driver_name", "race_id",
                       "position", "points", "calculated_points", "created_date", "updated_date"]
 

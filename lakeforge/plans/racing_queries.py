@@ -49,21 +49,21 @@ def _runner(spark: SparkSession, tables_dir: str, name: str, stages) -> Delivery
 
 def race_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presentation table merged per delivery on race and driver."""
-    runner = _runner(spark, tables_dir, "race-results", ["results", "race_results"])
+    runner = _runner(spark, tables_dir, "race-results", ["race_results"])
     runner.run(table(spark, tables_dir, "results"))
     return runner.table("race_results").select(*racing.RACE_RESULTS_COLUMNS)
 
 
 def driver_standings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver standings refreshed per delivery for the seasons it touches."""
-    runner = _runner(spark, tables_dir, "standings", ["results", "race_results", "driver_standings"])
+    runner = _runner(spark, tables_dir, "standings", ["driver_standings"])
     runner.run(table(spark, tables_dir, "results"))
     return runner.table("driver_standings").select(*racing.standings_columns("driver"))
 
 
 def constructor_standings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team standings refreshed per delivery for the seasons it touches."""
-    runner = _runner(spark, tables_dir, "standings", ["results", "race_results", "constructor_standings"])
+    runner = _runner(spark, tables_dir, "standings", ["constructor_standings"])
     runner.run(table(spark, tables_dir, "results"))
     return runner.table("constructor_standings").select(*racing.standings_columns("team"))
 
@@ -86,7 +86,9 @@ def calculated_race_results_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _calculated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return calculated_race_results_job(spark, tables_dir)
+    """The scored finishes that all deliveries leave, in one pass."""
+    dims = racing.dimension_frames(*[table(spark, tables_dir, x) for x in ("races", "circuits", "drivers", "constructors")])
+    return racing.scored_results(table(spark, tables_dir, "results"), dims)
 
 
 def dominant_drivers_job(spark: SparkSession, tables_dir: str, min_races: int = 50,

@@ -18,7 +18,7 @@ from lakeforge.sources.tables import table
 
 def _standings(spark, sf, results):
     dims = [table(spark, sf, n) for n in ("races", "circuits", "drivers", "constructors")]
-    runner = DeliveryRunner(spark, work_dir(spark, "t-moved"), *dims, ["results", "race_results", "driver_standings"])
+    runner = DeliveryRunner(spark, work_dir(spark, "t-moved"), *dims, ["race_results", "driver_standings"])
     runner.run(results)
     whole = racing.standings(racing.race_results(racing.current_state(results, "results"), racing.dimension_frames(*dims)), "driver")
     cols = racing.standings_columns("driver")
@@ -44,6 +44,29 @@ def test_result_moved_to_another_driver_counts_once(spark, sf0001, moved):
     assert got and got == want
 
 
+def test_result_moved_to_an_unknown_driver_leaves_nothing(spark, sf0001, moved):
+    """The only result of a season's only race: race results and standings lose the season."""
+    dims = [table(spark, sf0001, n) for n in ("races", "circuits", "drivers", "constructors")]
+    one = moved.where(F.col("file_date") == F.lit(date(2021, 3, 21))).limit(1)
+    one = spark.createDataFrame(one.collect(), one.schema)
+    gone = one.withColumn("driverId", F.lit(-1).cast("long")).withColumn("file_date", F.lit(date(2021, 4, 1)))
+    runner = DeliveryRunner(spark, work_dir(spark, "t-gone"), *dims)
+    runner.run(one)
+    tables = ["race_results", "driver_standings", "constructor_standings"]
+    assert [runner.table(t).count() for t in tables] == [1, 1, 1]
+    runner.run(one.unionByName(gone))
+    assert [runner.table(t).count() for t in tables] == [0, 0, 0]
+
+
+def test_scored_finishes_in_one_pass_equal_the_merges(spark, sf0001, moved):
+    dims = [table(spark, sf0001, n) for n in ("races", "circuits", "drivers", "constructors")]
+    runner = DeliveryRunner(spark, work_dir(spark, "t-scored"), *dims, ["calculated"])
+    runner.run(moved)
+    cols = [c for c in racing.CALCULATED_COLUMNS if c not in ("created_date", "updated_date")]
+    got = rows_of(racing.scored_results(moved, racing.dimension_frames(*dims)).select(*cols))
+    assert got and got == rows_of(runner.table("calculated_race_results").select(*cols))
+
+
 def test_standings_are_complete_beyond_the_pruning_bound(spark, sf0001, monkeypatch):
     monkeypatch.setattr(changes, "MAX_PRUNED_PARTITIONS", 1)
     got, want = _standings(spark, sf0001, table(spark, sf0001, "results"))

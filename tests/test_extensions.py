@@ -1,13 +1,15 @@
 """User-function extension points, partition refresh, listings and titles."""
 
-
+from pyspark.sql import functions as F
 
 from helpers import rows_of
 from lakeforge.functions import bulletins as B
 from lakeforge.functions.udfs import apply_scalar, apply_struct, register
 from lakeforge.operators import changes
+from lakeforge.plans import history
 from lakeforge.plans.listings import clean_catalog, listing_leaders
 from lakeforge.session import work_dir
+from lakeforge.sources.tables import table
 
 
 def test_udf_extension_points(spark):
@@ -36,6 +38,28 @@ def test_overwrite_and_refresh_only_touch_their_partitions(spark):
                                                               (2020, 2, 7.0)]
 
 
+def test_a_refreshed_key_without_rows_is_emptied(spark):
+    path = work_dir(spark, "t-emptied")
+    base = spark.createDataFrame([("a/b:1", 1), ("c", 2), (None, 3)], "k STRING, v INT")
+    changes.overwrite_partitions(spark, base, path, "k")
+    changed = spark.createDataFrame([("a/b:1",), (None,), ("new",), ("c",)], "k STRING")
+    source = base.where("k = 'c'").withColumn("v", F.lit(9))
+    assert rows_of(changes.refresh_affected(spark, source, changed, "k", lambda d: d, path)) == [(9, "c")]
+    # All keys may be emptied, and again.
+    for _ in range(2):
+        assert changes.refresh_affected(spark, source.limit(0), changed, "k", lambda d: d, path).count() == 0
+
+
+def test_snapshots_give_what_a_full_replay_gives(spark, sf0001):
+    recorded = history.record_results_history(spark, table(spark, sf0001, "results"), work_dir(spark, "t-history"))
+    every = spark.read.parquet(recorded.history_path)
+    last = recorded.versions[-1][0]
+    for version in {0, 7, 8, 13, last - 1, last}:
+        want = changes.as_of(every, history.KEYS, version, history.VALUES)
+        got = recorded.results_as_of(spark, version)
+        assert got.count() > 0 and rows_of(got) == rows_of(want)
+
+
 def test_listing_leaders_clean_and_rank(spark):
     # Made-up catalog rows with decorated numbers and one malformed value.
     apps = spark.createDataFrame([

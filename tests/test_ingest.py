@@ -99,15 +99,15 @@ def test_delivery_runner_resumes(spark, sf0001):
     raw = t("results")
     dates = racing.deliveries(raw)
     first = DeliveryRunner(spark, root, t("races"), t("circuits"), t("drivers"), t("constructors"),
-                           ["results", "race_results", "driver_standings"])
+                           ["race_results", "driver_standings"])
     first.apply(raw.filter(F.col("file_date") == dates[0]), dates[0])
     # A stop before the log entry: the restarted run applies everything again.
     again = DeliveryRunner(spark, root, t("races"), t("circuits"), t("drivers"), t("constructors"),
-                           ["results", "race_results", "driver_standings"])
+                           ["race_results", "driver_standings"])
     again.run(raw)
     assert again.applied() == set(dates)
     fresh = DeliveryRunner(spark, work_dir(spark, "t-runner-fresh"), t("races"), t("circuits"),
-                           t("drivers"), t("constructors"), ["results", "race_results", "driver_standings"])
+                           t("drivers"), t("constructors"), ["race_results", "driver_standings"])
     fresh.run(raw)
     cols = ["race_year", "driver_id", "total_points", "wins", "rank"]
     assert rows_of(again.table("driver_standings").select(*cols)) == \
