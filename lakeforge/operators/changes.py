@@ -347,15 +347,18 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, changed: DataFrame,
     rows = rows.select(*[c for c in rows.columns if c != partition_col], partition_col).persist()
     try:
         before = read_if_exists(spark, target_path, rows.schema)
-        emptied = [] if before is None else [r[0] for r in (
-            before.select(partition_col).distinct()
-            .join(changed.select(partition_col).distinct().alias("c"), before[partition_col].eqNullSafe(F.col(f"c.{partition_col}")), "left_semi")
-            .join(rows.select(partition_col).distinct().alias("r"), before[partition_col].eqNullSafe(F.col(f"r.{partition_col}")), "left_anti").collect())]
         writer = rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col)
         writer.option("partitionOverwriteMode", "static" if before is None else "dynamic").parquet(target_path)
-        nothing = spark.createDataFrame([], rows.drop(partition_col).schema)
-        for value in emptied:
-            nothing.write.mode("overwrite").parquet(partition_path(target_path, partition_col, value))
+        if before is not None:
+            same = lambda a, b: F.col(f"{a}.{partition_col}").eqNullSafe(F.col(f"{b}.{partition_col}"))
+            values = lambda df, name: df.select(partition_col).distinct().alias(name)
+            lost = values(changed, "c").join(values(rows, "r"), same("c", "r"), "left_anti")
+            # Most refreshes lose no partition; then the table isn't looked through.
+            if not lost.isEmpty():
+                nothing = rows.drop(partition_col).limit(0)
+                stored = read_table(spark, target_path, rows.schema)
+                for (value,) in values(stored, "b").join(lost.alias("l"), same("b", "l"), "left_semi").collect():
+                    nothing.write.mode("overwrite").parquet(partition_path(target_path, partition_col, value))
     finally:
         rows.unpersist()
     return read_table(spark, target_path, rows.schema)

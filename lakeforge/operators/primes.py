@@ -1,54 +1,52 @@
-"""Primality filter as a sieve and an anti-join.
-
-Composite numbers up to the largest value are generated in Spark from the
-primes up to its square root (multiples of each, produced in bounded
-chunks), and the input rows whose value is among them are removed with an
-equi anti-join.  Only the small primes (up to √max) are built on the
-driver.
-"""
+"""Prime filter by a deterministic Miller-Rabin test."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+#: Bases that together expose every composite below 2**64.
+WITNESSES = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37)
+
+
+def is_prime(n: int) -> bool:
+    """Whether ``n`` (below 2**64) is a prime number."""
+    if n < 2:
+        return False
+    for p in WITNESSES:
+        if n % p == 0:
+            return n == p
+    twos = ((n - 1) & -(n - 1)).bit_length() - 1
+    for base in WITNESSES:
+        x = pow(base, (n - 1) >> twos, n)
+        if x != 1 and not any(pow(x, 1 << i, n) == n - 1 for i in range(twos)):
+            return False
+    return True
+
+
+@pandas_udf("boolean")
+def _tested(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for numbers in batches:
+        yield numbers.map(is_prime).astype(bool)
+
+
+def _undivided(key: Column) -> Column:
+    """Numbers that no witness divides, and the witnesses themselves: cheap to tell, and few remain."""
+    divided = F.lit(False)
+    for p in WITNESSES:
+        divided = divided | (key % p == 0)
+    return (key > 1) & (~divided | key.isin(*WITNESSES))
+
+
+def filter_primes(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose integer ``col`` is a prime number; nulls and numbers below 2 are not.
 
-CHUNK = 100_000
-
-
-def small_primes(limit: int) -> list[int]:
-    """Primes up to ``limit`` (a sieve over at most √max values)."""
-    if limit < 2:
-        return []
-    flags = bytearray([1]) * (limit + 1)
-    flags[0:2] = b"\x00\x00"
-    for i in range(2, math.isqrt(limit) + 1):
-        if flags[i]:
-            flags[i * i::i] = bytearray(len(flags[i * i::i]))
-    return [i for i, f in enumerate(flags) if f]
-
-
-def composites_up_to(spark: SparkSession, top: int, chunk: int = CHUNK) -> DataFrame:
-    """Every composite in [4, top] (with repeats), generated chunk by chunk."""
-    ps = small_primes(math.isqrt(top))
-    if not ps:
-        return spark.createDataFrame([], "n BIGINT")
-    base = spark.createDataFrame([(p,) for p in ps], "p BIGINT")
-    count = (F.lit(top) - F.col("p") * F.col("p")) / F.col("p") + 1
-    with_chunks = base.withColumn("m", F.floor(count).cast("bigint")).withColumn(
-        "c", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("m") - 1) / chunk).cast("bigint"))))
-    start = F.col("p") * F.col("p") + F.col("c") * F.lit(chunk) * F.col("p")
-    stop = F.least(F.lit(top).cast("bigint"),
-                   F.col("p") * F.col("p") + (F.col("c") + 1) * F.lit(chunk) * F.col("p") - F.col("p"))
-    return with_chunks.repartition("p", "c").select(F.explode(F.sequence(start, stop, F.col("p"))).alias("n"))
-
-
-def filter_primes(spark: SparkSession, df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is a prime number (2 is prime; values below 2 are not)."""
-    top = df.agg(F.max(col)).first()[0]
-    cand = df.filter(F.col(col) >= 2)
-    if top is None or top < 4:
-        return cand
-    comps = composites_up_to(spark, int(top)).distinct()
-    return cand.join(comps, cand[col] == comps["n"], "left_anti")
+    Each row is judged by itself, so the work grows with the rows and hardly with
+    the size of the numbers.
+    """
+    key = F.col(col).cast("long")
+    return df.where(_undivided(key)).where(_tested(key))

@@ -46,9 +46,9 @@ class ResultsHistory:
     def results_as_of(self, spark: SparkSession, version: int) -> DataFrame:
         """The results at a version: the nearest snapshot before it and the changes since."""
         history = spark.read.parquet(self.history_path)
-        base = version - version % SNAPSHOT_EVERY
-        if version < 0 or base > self.versions[-1][0]:
+        if version < 0:
             return changes.as_of(history, KEYS, version, VALUES)
+        base = min(version, self.versions[-1][0]) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
         snapshot = spark.read.parquet(f"{self.snapshot_path}/version={base}")
         return changes.as_of(history, KEYS, version, VALUES, (base, snapshot))
 
