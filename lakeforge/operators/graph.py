@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.operators.joins import BLOCK, co_pairs
 from lakeforge.session import ensure_checkpoint_dir
 
-#: Buckets a large group is split into when pairing its members.
-DEFAULT_SALT = 4
+#: Leads from a table of vertices (``vertex``) to the distinct ones next to them.
+Neighbours = Callable[[DataFrame], DataFrame]
+
+
+def co_membership_edges(df: DataFrame, group: str, member: str, block: int = BLOCK) -> DataFrame:
+    """Symmetric, distinct edges between different members sharing a group."""
+    m = df.select(F.col(group).alias("g"), F.col(member).alias("v")).dropna().distinct()
+    once = co_pairs(m, "g", "v", block=block).select("v1", "v2").distinct()
+    ends = F.explode(F.array(F.struct(F.col("v1").alias("src"), F.col("v2").alias("dst")), F.struct(F.col("v2").alias("src"), F.col("v1").alias("dst"))))
+    return once.select(ends.alias("e")).select("e.src", "e.dst")
+
+
+def along_edges(edges: DataFrame) -> Neighbours:
+    """Steps along the edges (``src``, ``dst``)."""
+    return lambda vertices: vertices.join(edges, vertices["vertex"] == edges["src"]).select(F.col("dst").alias("vertex")).distinct()
 
 
-def co_membership_edges(df: DataFrame, group: str, member: str, salt: int = DEFAULT_SALT) -> DataFrame:
-    """Symmetric, distinct edges between different members sharing a group.
+def through_groups(df: DataFrame, group: str, member: str) -> Neighbours:
+    """Steps from members to all members of their groups, by way of the groups.
 
-    Members are first made distinct per group; the self-join on the group
-    is salted (one side split by member hash, the other replicated per
-    bucket) so that one very large group is paired by several tasks.
+    Each step reads the memberships twice, so its work grows with them and not
+    with the pairs of members.  A vertex may be next to itself.
     """
-    m = df.select(F.col(group).alias("g"), F.col(member).alias("v")).dropna().distinct()
-    left = m.withColumn("_b", F.pmod(F.xxhash64("v"), F.lit(salt))).withColumnRenamed("v", "src")
-    right = (m.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-             .withColumnRenamed("v", "dst"))
-    pairs = left.join(right, ["g", "_b"]).filter(F.col("src") != F.col("dst"))
-    return pairs.select("src", "dst").distinct()
+    m = df.select(F.col(group).alias("group"), F.col(member).alias("vertex")).dropna()
+    return lambda vertices: m.join(m.join(vertices, "vertex", "left_semi").select("group").distinct(), "group", "left_semi").select("vertex").distinct()
 
 
 def edges_from_adjacency(df: DataFrame, col: str = "value", sep: str = r"\s+") -> DataFrame:
@@ -56,55 +68,56 @@ def degrees(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
             .join(deg, "vertex", "left").fillna(0, subset=["degree"]))
 
 
-def bfs(spark: SparkSession, edges: DataFrame, source, max_depth: int = 10) -> DataFrame:
+def _vertex(spark: SparkSession, value) -> DataFrame:
+    return spark.range(1).select(F.lit(int(value)).cast("bigint").alias("vertex"))
+
+
+def bfs(spark: SparkSession, neighbours: Neighbours, source, max_depth: int = 10) -> DataFrame:
     """Fewest hops from ``source`` to every vertex reachable within ``max_depth``.
 
-    One join per level: the frontier meets the edges, already-visited
-    vertices are removed with an anti-join, and the visited set is
-    checkpointed so the plan does not grow with the depth.  Stops at an
-    empty frontier or the depth limit.
+    Each level steps from the last one and drops vertices seen before.  The
+    levels are checkpointed, so the plan does not grow with the depth.  Stops at
+    an empty level or the depth limit.
     """
     ensure_checkpoint_dir(spark)
-    e = edges.select("src", "dst").cache()
-    visited = spark.createDataFrame([(int(source), 0)], "vertex BIGINT, hops INT")
-    frontier = visited.select("vertex")
-    for level in range(1, max_depth + 1):
-        nxt = (frontier.join(e, frontier["vertex"] == e["src"]).select(F.col("dst").alias("vertex"))
-               .distinct().join(visited.select("vertex"), "vertex", "left_anti"))
-        nxt = nxt.checkpoint(eager=True)
-        if nxt.isEmpty():
+    level = _vertex(spark, source)
+    visited = level.withColumn("hops", F.lit(0))
+    for hops in range(1, max_depth + 1):
+        level = neighbours(level).join(visited.select("vertex"), "vertex", "left_anti").checkpoint(eager=True)
+        if level.isEmpty():
             break
-        visited = visited.unionByName(nxt.withColumn("hops", F.lit(level))).checkpoint(eager=True)
-        frontier = nxt
-    e.unpersist()
+        visited = visited.unionByName(level.withColumn("hops", F.lit(hops)))
     return visited
 
 
-def separation(spark: SparkSession, edges: DataFrame, source, target, max_depth: int = 10) -> DataFrame:
-    """Hops from ``source`` to ``target``, stopping at the first level reaching it.
+def separation(spark: SparkSession, neighbours: Neighbours, source, target, max_depth: int = 10) -> DataFrame:
+    """Hops from ``source`` to ``target`` by a search from both ends that meets in the middle.
 
-    ``hits`` counts the vertices one level short of the target that are
-    adjacent to it.  Same vertex: 0 hops; unreachable: NULL hops, 0 hits.
+    Each turn takes one more level on the side whose last one is smaller.
+    ``hits`` counts the vertices one hop short of the target on a shortest way:
+    from where the searches meet, the way back to the target is followed through
+    its own levels.  Edges must lead both ways.  Same vertex: 0 hops;
+    unreachable within ``max_depth``: NULL hops, 0 hits.
     """
     ensure_checkpoint_dir(spark)
-    schema = "source BIGINT, target BIGINT, hops INT, hits BIGINT"
-    if int(source) == int(target):
-        return spark.createDataFrame([(int(source), int(target), 0, 0)], schema)
-    e = edges.select("src", "dst").cache()
-    visited = spark.createDataFrame([(int(source),)], "vertex BIGINT")
-    frontier = visited
-    result = (int(source), int(target), None, 0)
-    for level in range(1, max_depth + 1):
-        into_target = frontier.join(e, (frontier["vertex"] == e["src"]) & (e["dst"] == F.lit(int(target))))
-        hits = into_target.select("vertex").distinct().count()
-        if hits:
-            result = (int(source), int(target), level, hits)
-            break
-        nxt = (frontier.join(e, frontier["vertex"] == e["src"]).select(F.col("dst").alias("vertex"))
-               .distinct().join(visited, "vertex", "left_anti")).checkpoint(eager=True)
-        if nxt.isEmpty():
-            break
-        visited = visited.unionByName(nxt).checkpoint(eager=True)
-        frontier = nxt
-    e.unpersist()
-    return spark.createDataFrame([result], schema)
+    hops, hits = (0, 0) if int(source) == int(target) else (None, 0)
+    sides = [[_vertex(spark, source)], [_vertex(spark, target)]]
+    sizes = [math.inf, 1]
+    while hops is None and 0 not in sizes and len(sides[0]) + len(sides[1]) - 2 < max_depth:
+        near = 0 if sizes[0] < sizes[1] else 1
+        levels, other = sides[near], sides[1 - near]
+        level = neighbours(levels[-1])
+        for seen in levels[-2:]:
+            level = level.join(seen, "vertex", "left_anti")
+        levels.append(level.checkpoint(eager=True))
+        sizes[near] = levels[-1].count()
+        if sizes[0] == math.inf:
+            sizes[0] = 1
+        met = levels[-1].join(other[-1], "vertex", "left_semi")
+        if not met.isEmpty():
+            hops = len(sides[0]) + len(sides[1]) - 2
+            for level in sides[1][-2:0:-1]:
+                met = level.join(neighbours(met), "vertex", "left_semi")
+            hits = met.count()
+    return spark.range(1).select(F.lit(int(source)).cast("bigint").alias("source"), F.lit(int(target)).cast("bigint").alias("target"),
+                                 F.lit(hops).cast("int").alias("hops"), F.lit(hits).cast("bigint").alias("hits"))

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType
 
 #: Bases that together expose every composite below 2**64.
 WITNESSES = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37)
@@ -28,7 +29,7 @@ def is_prime(n: int) -> bool:
     return True
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def _tested(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for numbers in batches:
         yield numbers.map(is_prime).astype(bool)

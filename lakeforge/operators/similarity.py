@@ -6,10 +6,8 @@ first reduced per (user, item) to the row count ``c``, the rating sum ``s``
 and the sum of squares ``q``; every pair-sum over co-ratings is a product
 of these (e.g. Σxy = s₁·s₂, Σx² = q₁·c₂, n = c₁·c₂).
 
-The self-join on the user isolates hot users: a user with more than
-``hot_items`` items has one side split into ``salt`` buckets by item and
-the other side replicated into each bucket, so that user's pairs are
-formed by several tasks; other users are joined as they are.  The pair
+Pairs come from :func:`lakeforge.operators.joins.co_pairs`, which spreads a
+user's items over tasks by their number.  The pair
 aggregate is partially combined before its shuffle, and each metric only
 carries the sums it needs.  All sums are exact integers.
 """
@@ -19,10 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Buckets a hot user's items are split into for the self-join.
-DEFAULT_SALT = 8
-#: Users with more items than this are split across tasks.
-HOT_ITEMS = 2000
+from lakeforge.operators.joins import BLOCK, co_pairs
 
 #: Each pair sum as the product of two per-(user, item) aggregates.
 SUMS = {"n": ("c1", "c2"), "sx": ("s1", "c2"), "sy": ("s2", "c1"), "sxy": ("s1", "s2"),
@@ -49,38 +44,21 @@ def per_user_item(ratings: DataFrame, user: str = "userID", item: str = "movieID
                                          F.sum(F.col("x") * F.col("x")).alias("q"))
 
 
-def co_rating_sums(per_item: DataFrame, salt: int = DEFAULT_SALT,
-                   only_item: int | None = None, sums: list[str] | None = None,
-                   hot_items: int = HOT_ITEMS) -> DataFrame:
+def co_rating_sums(per_item: DataFrame, only_item: int | None = None, sums: list[str] | None = None,
+                   block: int = BLOCK) -> DataFrame:
     """Per item pair: the requested sums among n, Σx, Σy, Σxy, Σx², Σy².
 
     ``only_item`` restricts the pairs to those containing that item
     (filtered before pairing, so the join only sees its raters).
     """
-    from pyspark.sql import Window
-    sums = sums or list(SUMS)
     if only_item is not None:
         raters = per_item.filter(F.col("item") == only_item).select("user")
         per_item = per_item.join(raters, "user", "left_semi")
-    if salt > 1:
-        hot = F.count(F.lit(1)).over(Window.partitionBy("user")) > hot_items
-        per_item = per_item.withColumn("_hot", hot)
-    else:
-        per_item = per_item.withColumn("_hot", F.lit(False))
-    left = per_item.select(F.col("user"), F.col("item").alias("item1"), F.col("c").alias("c1"),
-                           F.col("s").alias("s1"), F.col("q").alias("q1"),
-                           F.when(F.col("_hot"), F.pmod(F.xxhash64("item"), F.lit(salt)))
-                           .otherwise(F.lit(0)).alias("_b"))
-    right = per_item.select(F.col("user"), F.col("item").alias("item2"), F.col("c").alias("c2"),
-                            F.col("s").alias("s2"), F.col("q").alias("q2"),
-                            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"),
-                                                                       F.lit(salt - 1).cast("bigint")))
-                                      .otherwise(F.array(F.lit(0).cast("bigint")))).alias("_b"))
-    pairs = left.join(right, ["user", "_b"]).filter(F.col("item1") < F.col("item2"))
+    pairs = co_pairs(per_item, "user", "item", ["c", "s", "q"], block)
     if only_item is not None:
         pairs = pairs.filter((F.col("item1") == only_item) | (F.col("item2") == only_item))
     return pairs.groupBy("item1", "item2").agg(
-        *[F.sum(F.col(SUMS[k][0]) * F.col(SUMS[k][1])).alias(k) for k in sums])
+        *[F.sum(F.col(SUMS[k][0]) * F.col(SUMS[k][1])).alias(k) for k in sums or SUMS])
 
 
 def cosine(sums: DataFrame) -> Column:
@@ -110,9 +88,9 @@ def jaccard(sums: DataFrame) -> Column:
 
 
 def item_similarity(ratings: DataFrame, metric: str = "cosine", min_rating: int | None = None,
-                    salt: int = DEFAULT_SALT, user: str = "userID", item: str = "movieID",
+                    user: str = "userID", item: str = "movieID",
                     rating: str = "rating", only_item: int | None = None,
-                    hot_items: int = HOT_ITEMS) -> DataFrame:
+                    block: int = BLOCK) -> DataFrame:
     """(movie1, movie2, score, pairs) for every co-rated pair.
 
     metric: ``cosine`` (0 on a zero denominator), ``pearson`` (NULL on zero
@@ -121,7 +99,7 @@ def item_similarity(ratings: DataFrame, metric: str = "cosine", min_rating: int
     """
     offset = 1 if metric == "jaccard" else 0
     per = per_user_item(ratings, user, item, rating, min_rating, offset)
-    sums = co_rating_sums(per, salt, only_item, METRIC_SUMS[metric], hot_items)
+    sums = co_rating_sums(per, only_item, METRIC_SUMS[metric], block)
     score = {"cosine": cosine, "pearson": pearson, "jaccard": jaccard,
              "weighted": lambda s: cosine(s) * F.col("n") / F.lit(10.0)}[metric](sums)
     return sums.select(F.col("item1").alias("movie1"), F.col("item2").alias("movie2"),

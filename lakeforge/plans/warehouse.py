@@ -4,7 +4,7 @@ graph, model fits and day-split exports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.scalars import band
@@ -59,7 +59,7 @@ def quantity_product_by_order_job(spark: SparkSession, tables_dir: str) -> DataF
 def prime_order_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose key is prime."""
     o = table(spark, tables_dir, "orders").select("o_orderkey", "o_totalprice")
-    return filter_primes(spark, o, "o_orderkey")
+    return filter_primes(o, "o_orderkey")
 
 
 def convex_hulls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,13 +115,17 @@ def least_connected_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return _named(spark, tables_dir, rows_at_extreme(degs, "degree", "min"))
 
 
+def _part_steps(lineitem: DataFrame) -> graph.Neighbours:
+    return graph.through_groups(lineitem, "l_orderkey", "l_partkey")
+
+
 def part_graph_bfs_job(spark: SparkSession, tables_dir: str, source: int | None = None,
                        max_depth: int = 10) -> DataFrame:
     """Fewest hops from a source part to every part within a depth limit."""
     li = table(spark, tables_dir, "lineitem")
     if source is None:
         source = li.agg(F.min("l_partkey")).first()[0]
-    out = graph.bfs(spark, part_edges(li), source, max_depth)
+    out = graph.bfs(spark, _part_steps(li), source, max_depth)
     return out.select(F.col("vertex").alias("part_key"), "hops")
 
 
@@ -133,7 +137,7 @@ def degrees_of_separation_job(spark: SparkSession, tables_dir: str, source: int
         lo, hi = li.agg(F.min("l_partkey"), F.max("l_partkey")).first()
         source = lo if source is None else source
         target = hi if target is None else target
-    return graph.separation(spark, part_edges(li), source, target, max_depth)
+    return graph.separation(spark, _part_steps(li), source, target, max_depth)
 
 
 # ---------------------------------------------------------------------------
@@ -171,16 +175,21 @@ def fit_and_score_tree(df: DataFrame, label: str, features: list[str], seed: int
     return ml.score(model, vec.filter(F.col("split") == "test"), [*features, "label"])
 
 
+def _value() -> Column:
+    return F.col("l_quantity") * F.col("l_extendedprice")
+
+
 def linear_regression_fit_job(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Extended price on quantity, split exactly as :func:`train_test_split_job`."""
+    """A line's value (quantity times price) on its quantity, split exactly as :func:`train_test_split_job`."""
     li = ml.split(table(spark, tables_dir, "lineitem"), (0.5, 0.5), seed)
-    return fit_and_score_linear(li, "l_extendedprice", "l_quantity", seed)
+    return fit_and_score_linear(li.withColumn("value", _value()), "value", "l_quantity", seed)
 
 
 def regression_tree_fit_job(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Extended price on quantity, discount and tax, split as :func:`train_test_split_job`."""
+    """What a line costs in the end on its quantity, discount and tax, split as :func:`train_test_split_job`."""
     li = ml.split(table(spark, tables_dir, "lineitem"), (0.5, 0.5), seed)
-    return fit_and_score_tree(li, "l_extendedprice", ["l_quantity", "l_discount", "l_tax"], seed)
+    charge = _value() * (1 - F.col("l_discount")) * (1 + F.col("l_tax"))
+    return fit_and_score_tree(li.withColumn("charge", charge), "charge", ["l_quantity", "l_discount", "l_tax"], seed)
 
 
 # ---------------------------------------------------------------------------

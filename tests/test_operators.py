@@ -119,11 +119,41 @@ def test_convex_hulls_two_level(spark):
 def test_primes_against_sieve(spark):
     vals = [None, -7, 0, 1, 2, 3, 4, 5, 9, 25, 49, 97, 100, 7919, 7921]
     df = spark.createDataFrame([(v,) for v in vals], "n BIGINT")
-    got = sorted(r[0] for r in filter_primes(spark, df, "n").collect())
+    got = sorted(r[0] for r in filter_primes(df, "n").collect())
     want = sorted(v for v in vals if v is not None and v >= 2 and all(v % d for d in range(2, math.isqrt(v) + 1)))
     assert got == want
 
 
+def test_large_primes_without_a_sieve(spark):
+    # Both factors of the first product are near 10**7, and 3215031751 fools the bases 2, 3, 5 and 7.
+    large = {10_000_019 * 10_000_079: False, 999_999_999_999_989: True, 3_215_031_751: False, 2**61 - 1: True, 2**63 - 1: False, 2**63 - 25: True}
+    df = spark.createDataFrame([(n,) for n in [*large, *range(5000)]], "n BIGINT")
+    want = [n for n in range(2, 5000) if all(n % d for d in range(2, math.isqrt(n) + 1))] + [n for n, prime in large.items() if prime]
+    assert sorted(r[0] for r in filter_primes(df, "n").collect()) == sorted(want)
+
+
+def test_search_through_groups_equals_a_search_of_pairs(spark):
+    rnd = random.Random(8)
+    members = [(g, rnd.randrange(60)) for g in range(45) for _ in range(rnd.randrange(1, 4))] + [(99, 500), (None, 1), (1, None)]
+    near = {}
+    for (g, a), (h, b) in itertools.product(members, members):
+        if g == h and g is not None and None not in (a, b) and a != b:
+            near.setdefault(a, set()).add(b)
+    source = min(near)
+    hops, level = {source: 0}, {source}
+    while level:
+        level = {b for a in level for b in near[a]} - set(hops)
+        hops |= {b: max(hops.values()) + 1 for b in level}
+    steps = graph.through_groups(spark.createDataFrame(members, "g BIGINT, v BIGINT"), "g", "v")
+    assert {r["vertex"]: r["hops"] for r in graph.bfs(spark, steps, source, 50).collect()} == hops
+    for target in [max(hops, key=hops.get), next(b for b in hops if hops[b] == 1), next(b for b in hops if hops[b] == 3)]:
+        row = graph.separation(spark, steps, source, target, 50).first()
+        assert (row["hops"], row["hits"]) == (hops[target], sum(hops[b] == hops[target] - 1 for b in near[target]))
+    assert graph.separation(spark, steps, source, 500).first()["hops"] is None
+    edges = graph.co_membership_edges(spark.createDataFrame(members, "g BIGINT, v BIGINT"), "g", "v", block=2)
+    assert {tuple(r) for r in edges.collect()} == {(a, b) for a in near for b in near[a]}
+
+
 def test_bfs_against_queue(spark):
     rnd = random.Random(3)
     edges = {(rnd.randint(0, 30), rnd.randint(0, 30)) for _ in range(60)}
@@ -139,13 +169,13 @@ def test_bfs_against_queue(spark):
             if a == v and b not in dist and dist[v] < 3:
                 dist[b] = dist[v] + 1
                 q.append(b)
-    got = {r["vertex"]: r["hops"] for r in graph.bfs(spark, df, src, 3).collect()}
+    got = {r["vertex"]: r["hops"] for r in graph.bfs(spark, graph.along_edges(df), src, 3).collect()}
     assert got == dist
     far = max(dist, key=dist.get)
-    sep = graph.separation(spark, df, src, far, 3).first()
+    sep = graph.separation(spark, graph.along_edges(df), src, far, 3).first()
     assert sep["hops"] == dist[far]
-    assert graph.separation(spark, df, src, src, 3).first()["hops"] == 0
-    assert graph.separation(spark, df, src, 999, 3).first()["hops"] is None
+    assert graph.separation(spark, graph.along_edges(df), src, src, 3).first()["hops"] == 0
+    assert graph.separation(spark, graph.along_edges(df), src, 999, 3).first()["hops"] is None
 
 
 def test_similarity_against_brute_force(spark):
@@ -157,9 +187,9 @@ def test_similarity_against_brute_force(spark):
     for (u1, m1, r1, _), (u2, m2, r2, _) in itertools.product(rows, rows):
         if u1 == u2 and m1 < m2:
             pairs.setdefault((m1, m2), []).append((r1, r2))
-    for metric, hot in (("cosine", 3), ("pearson", 0), ("jaccard", 100), ("weighted", 5)):
+    for metric, block in (("cosine", 3), ("pearson", 1), ("jaccard", 100), ("weighted", 5)):
         got = {(r["movie1"], r["movie2"]): (r["score"], r["pairs"])
-               for r in item_similarity(df, metric, salt=3, hot_items=hot).collect()}
+               for r in item_similarity(df, metric, block=block).collect()}
         assert set(got) == set(pairs)
         for k, xy in pairs.items():
             n = len(xy)
