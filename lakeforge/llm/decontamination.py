@@ -92,8 +92,12 @@ class Passages:
         item, band = item[enough], band[enough]
         return item, band * half[item] - offset, 2 * half[item]
 
-    def align(self, points: np.ndarray, item: np.ndarray, diagonal: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Fewest edits of each passage within its band, and where in the text it then ends."""
+    def align(self, points: np.ndarray, item: np.ndarray, diagonal: np.ndarray, width: np.ndarray,
+              low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Fewest edits of each passage within its band, and where it then ends.
+
+        Only characters from ``low`` up to ``high`` can match, those of one text.
+        """
         most, longest = int(width.max()), int(self.lengths[item].max())
         patterns = np.zeros((len(item), longest), np.uint32)
         for row, i in enumerate(item):
@@ -104,7 +108,7 @@ class Passages:
         best, end = np.zeros(len(item), np.int64), np.zeros(len(item), np.int64)
         for p in range(longest):
             at = diagonal[:, None] + lane + p
-            there = (at >= 0) & (at < len(points))
+            there = (at >= low[:, None]) & (at < high[:, None])
             differs = (points[np.where(there, at, 0)] != patterns[:, p, None]) | ~there
             skipped = np.pad(cost[:, 1:], ((0, 0), (0, 1)), constant_values=1 << 20) + 1
             cost = np.minimum(cost + differs, skipped)
@@ -125,16 +129,19 @@ def _matched(block, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         item, diagonal, width = passages.bands(grams)
         if not len(item):
             continue
-        parts = [slice(i, i + _ALIGNED) for i in range(0, len(item), _ALIGNED)]
-        edits, end = (np.concatenate(x) for x in zip(*(passages.align(points, item[p], diagonal[p], width[p]) for p in parts)))
-        near = edits <= passages.edits[item]
+        # A band that touches several texts is aligned with each of them alone.
         starts = np.cumsum([0, *(len(x) + 1 for x in texts)])
-        text = np.searchsorted(starts, end[near], side="right") - 1
+        first, last = (np.clip(np.searchsorted(starts, x, side="right") - 1, 0, len(texts) - 1) for x in (diagonal, diagonal + width + passages.lengths[item]))
+        band = np.repeat(np.arange(len(item)), last - first + 1)
+        text = np.arange(len(band)) - np.searchsorted(band, band) + first[band]
+        item, diagonal, width, low, high = item[band], diagonal[band], width[band], starts[text], starts[text + 1] - 1
+        parts = [slice(i, i + _ALIGNED) for i in range(0, len(item), _ALIGNED)]
+        edits, end = (np.concatenate(x) for x in zip(*(passages.align(points, item[p], diagonal[p], width[p], low[p], high[p]) for p in parts)))
+        near, end = edits <= passages.edits[item], np.minimum(end, high - 1)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for t, i, cost, last in zip(text.tolist(), item[near].tolist(), edits[near].tolist(), end[near].tolist()):
+        for t, i, cost, last in zip(text[near].tolist(), item[near].tolist(), edits[near].tolist(), end[near].tolist()):
             i = int(passages.ids[i])
-            if t < len(ids):
-                best[t, i] = min(best.get((t, i), (cost, last)), (cost, last))
+            best[t, i] = min(best.get((t, i), (cost, last)), (cost, last))
         rows = [(ids[t], i, cost, int(last - starts[t] + 1)) for (t, i), (cost, last) in best.items()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "item_id", "edits", "end"])

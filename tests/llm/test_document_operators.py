@@ -223,6 +223,17 @@ def test_passages_are_found_with_edits_and_only_there(spark):
     assert found == {(0, 0, 0), (1, 1, edited.count("#")), (5, 3, 0)}
 
 
+def test_a_passage_split_over_two_documents_is_in_neither(spark):
+    item = prose(7, 40)
+    half = len(item) // 2
+    texts = [prose(1) + " " + item[:half], item[half:] + " " + prose(2), "", "x", item[:-8], item[8:]]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    together = decontamination.find_passages(documents(spark, texts).coalesce(1), bench).collect()
+    assert sorted((r["doc_id"], r["edits"]) for r in together) == [(i, len(item) - len(texts[i].strip())) for i in (4, 5)]
+    apart = decontamination.find_passages(documents(spark, texts).repartition(6), bench).collect()
+    assert sorted(apart) == sorted(together)
+
+
 def test_classifier_on_held_out_documents(spark):
     texts = [prose(i) if i % 2 else " ".join(w + "!!" for w in prose(i).upper().split()) for i in range(300)]
     docs = documents(spark, texts)
