@@ -116,8 +116,8 @@ class Passages:
             cost[outside] = 1 << 20
             last = self.lengths[item] == p + 1
             if last.any():
-                low = cost[last].argmin(axis=1)
-                best[last], end[last] = cost[last, low], diagonal[last] + low + p
+                cheapest = cost[last].argmin(axis=1)
+                best[last], end[last] = cost[last, cheapest], diagonal[last] + cheapest + p
         return best, end
 
 

@@ -227,9 +227,10 @@ def test_a_passage_split_over_two_documents_is_in_neither(spark):
     item = prose(7, 40)
     half = len(item) // 2
     texts = [prose(1) + " " + item[:half], item[half:] + " " + prose(2), "", "x", item[:-8], item[8:]]
-    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, prose(8, 20)), (3, prose(9, 25))], "item_id long, text string")
+    texts += [prose(8, 20), prose(9, 25)]
     together = decontamination.find_passages(documents(spark, texts).coalesce(1), bench).collect()
-    assert sorted((r["doc_id"], r["edits"]) for r in together) == [(i, len(item) - len(texts[i].strip())) for i in (4, 5)]
+    assert sorted((r["doc_id"], r["edits"]) for r in together) == [*((i, len(item) - len(texts[i].strip())) for i in (4, 5)), (6, 0), (7, 0)]
     apart = decontamination.find_passages(documents(spark, texts).repartition(6), bench).collect()
     assert sorted(apart) == sorted(together)
 
