@@ -8,6 +8,7 @@ a group's rows into one place.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,32 +132,51 @@ def _render(c: str, typ: T.DataType) -> Column:
     return F.col(c).cast("string")
 
 
+def _count_bits(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column_name`` and ``n``: exact distinct non-NULL values of integer columns.
+
+    Values set bits of bitmaps, which are combined before the shuffle.  Each
+    column is read by a scan of its own, and no other column with it.
+    """
+    places = [df.where(F.col(c).isNotNull()).select(
+        F.lit(c).alias("column_name"), F.bitmap_bucket_number(F.col(c).cast("long")).alias("bucket"),
+        F.bitmap_bit_position(F.col(c).cast("long")).alias("bit")) for c in cols]
+    maps = reduce(DataFrame.union, places).groupBy("column_name", "bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    return maps.groupBy("column_name").agg(F.sum(F.bitmap_count("bits")).alias("n"))
+
+
 def profile(df: DataFrame) -> DataFrame:
     """Per column: NULL count, distinct non-NULL count, min and max as text.
 
     Also ``duplicate_rows``: row count minus distinct whole rows.  Distinct
-    counts are exact (one aggregate with one distinct per column).
+    counts are exact.  Those of an integer column come from bitmaps wherever
+    these take no more room than the values would; a first pass over the
+    ranges tells.  The other columns are counted value by value.  Columns that
+    can't be ordered (maps, for one) are not supported.
     """
-    fields = [f for f in df.schema.fields]
-    aggs = [F.count(F.lit(1)).alias("__rows"),
-            F.count_distinct(F.struct(*[F.col(f.name) for f in fields])).alias("__distinct_rows")]
-    for f in fields:
-        c = f.name
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-                 F.count_distinct(F.col(c)).alias(f"{c}__distinct"),
-                 F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
-    stats = df.agg(*aggs)
-    rows = []
-    for f in fields:
-        c = f.name
-        rows.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__nulls").cast("bigint").alias("nulls"),
-            F.col(f"{c}__distinct").cast("bigint").alias("distinct"),
-            _render(f"{c}__min", f.dataType).alias("min_value"),
-            _render(f"{c}__max", f.dataType).alias("max_value"),
-            (F.col("__rows") - F.col("__distinct_rows")).alias("duplicate_rows")))
-    return stats.select(F.inline(F.array(*rows)))
+    fields = df.schema.fields
+    ranges = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(fields):
+        ranges += [F.count_if(F.col(f.name).isNull()).alias(f"nulls{i}"), F.min(f.name).alias(f"min{i}"), F.max(f.name).alias(f"max{i}")]
+    texts = [_render(f"{end}{i}", f.dataType).alias(f"{end}{i}") for i, f in enumerate(fields) for end in ("min", "max")]
+    seen = df.agg(*ranges).select("rows", *[f"nulls{i}" for i in range(len(fields))], *texts).first()
+
+    integers = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    # A bitmap spends a bit on every number of the range, a value 64 bits.
+    dense = [f.name for i, f in enumerate(fields) if isinstance(f.dataType, integers) and seen[f"min{i}"] is not None
+             and int(seen[f"max{i}"]) - int(seen[f"min{i}"]) < 64 * seen["rows"]]
+    others = [f.name for f in fields if f.name not in dense]
+    counted = df.agg(F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
+                     *[F.count_distinct(c).alias(f"distinct{i}") for i, c in enumerate(others)])
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"distinct{i}").alias("n")) for i, c in enumerate(others)],
+                     F.struct(F.lit(None).cast("string").alias("column_name"), F.col("distinct_rows").alias("n")))
+    counts = counted.select(F.inline(values))
+    if dense:
+        counts = counts.union(_count_bits(df, dense))
+    n = {r["column_name"]: r["n"] for r in counts.collect()}
+    rows = [(f.name, seen[f"nulls{i}"], n[f.name], seen[f"min{i}"], seen[f"max{i}"], seen["rows"] - n[None]) for i, f in enumerate(fields)]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name STRING, nulls BIGINT, distinct BIGINT, min_value STRING, max_value STRING, duplicate_rows BIGINT")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
