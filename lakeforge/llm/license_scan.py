@@ -10,6 +10,7 @@ its interval.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
 
@@ -116,7 +117,7 @@ public-domain | (?:released|dedicated|placed) (?:in|to|into) the public domain /
 all-rights-reserved | all rights reserved
 proprietary | proprietary and confidential
 """
-#: label | sentences of the license's own text, as patterns over lower-case words; "..." stands for up to 150 words.
+#: label | sentences of the license's own text, as patterns over lower-case words; "..." stands for any words.
 #: Texts that open alike are told apart by what follows, the longest first.
 TEXTS = """
 apache-1.1 | redistribution and use in source and binary forms ... the end user documentation included with the redistribution ... used to endorse or promote products derived from this software
@@ -146,7 +147,7 @@ gpl-2.0 | gnu general public license as published by the free software foundatio
 artistic-1.0 | the copyright holder maintains some semblance of artistic control over the development of the package
 cc0-1.0 | affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders
 """
-_TEXT_SCORE, _GAP = 1.0, "(?: [^ ]+){0,150}?"
+_TEXT_SCORE = 1.0
 #: How a license may be mentioned, best evidence first: pattern around the name, score.
 FORMS = (
     ("spdx license identifier {}", 1.0),
@@ -163,9 +164,9 @@ def _keywords(pattern: str) -> frozenset[str]:
 
 
 @cache
-def rules() -> tuple[list[tuple[str, re.Pattern, frozenset[str], float]], ahocorasick.Automaton]:
-    """(label, pattern, keywords, score) in order of priority, own texts first, then by form of mention and as listed; the keywords' automaton."""
-    every = [(label, re.compile(f" {pattern.replace(' ...', _GAP)}(?= )"), _keywords(pattern), score)
+def rules() -> tuple[list[tuple[str, list[re.Pattern], frozenset[str], float]], ahocorasick.Automaton]:
+    """(label, sentences, keywords, score) in order of priority, own texts first, then by form of mention and as listed; the keywords' automaton."""
+    every = [(label, [re.compile(f" {part}(?= )") for part in pattern.split(" ... ")], _keywords(pattern), score)
              for listed, forms in ((TEXTS, (("{}", _TEXT_SCORE),)), (LICENSES, FORMS)) for form, score in forms
              for label, names in (line.split(" | ") for line in listed.strip().splitlines())
              for name in names.split(" / ") for pattern in [form.format(name)]]
@@ -176,27 +177,55 @@ def rules() -> tuple[list[tuple[str, re.Pattern, frozenset[str], float]], ahocor
     return every, automaton
 
 
+def _in_order(sentences: list[re.Pattern], words: str) -> list[tuple[int, int]]:
+    """Where the sentences follow each other, however far apart: from the last place of each that the next one follows."""
+    spans = [m.span() for m in sentences[0].finditer(words)]
+    for sentence in sentences[1:]:
+        longer, used, i = [], 0, 0
+        for m in sentence.finditer(words):
+            while i < len(spans) and spans[i][1] <= m.start():
+                i += 1
+            if i > used:
+                longer.append((spans[i - 1][0], m.end()))
+                used = i
+        spans = longer
+    return spans
+
+
 def detect(words: str) -> list[tuple[int, int, str, float]]:
     """(start, end, label, score) of mentions in lower-case words, each with a space on both sides."""
     every, automaton = rules()
     there = {word for _, word in automaton.iter(words)}
     found: list[tuple[int, int, str, float]] = []
-    for label, pattern, keywords, score in every:
+    # Detections that lie in no other one; their starts and ends both ascend.
+    starts: list[int] = []
+    ends: list[int] = []
+    for label, sentences, keywords, score in every:
         if keywords <= there:
-            for m in pattern.finditer(words):
-                if not any(a <= m.start() and m.end() <= b for a, b, _, _ in found):
-                    found.append((m.start(), m.end(), label, score))
+            for start, end in _in_order(sentences, words):
+                i = bisect_right(starts, start)
+                if not i or ends[i - 1] < end:
+                    found.append((start, end, label, score))
+                    inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+                    starts[inside], ends[inside] = [start], [end]
     return sorted(found)
 
 
+def _word_places(phrase: str, words: str) -> Iterator[int]:
+    """Number of the word at which each occurrence of a phrase starts."""
+    place, last = 0, 1
+    for m in re.finditer(f"(?<= )(?={phrase} )", words):
+        place, last = place + words.count(" ", last, m.start()), m.start()
+        yield place
+
+
 def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, texts in text_chunks(batches):
         rows = []
         for doc_id, text in zip(ids, texts):
             split = text.translate(_WORDS).split()
             words = f" {b' '.join(split).decode('latin-1')} "
-            places = [(words.count(" ", 1, m.start()), label) for phrase, label in PHRASES.items() if phrase in words
-                      for m in re.finditer(f"(?<= )(?={phrase} )", words)]
+            places = [(i, label) for phrase, label in PHRASES.items() if phrase in words for i in _word_places(phrase, words)]
             found, base = detect(words), {label for _, label in places}
             at = [i for i, _ in places] or [None]
             score = max([s for *_, s in found] + [0.8] * bool(places), default=0.0)

@@ -8,6 +8,8 @@ the lengths of the pieces between matches and of the matches give them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,8 @@ _BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.9,
 #: A kind that no checksum confirms needs a context word to count.
 MIN_SCORE = 0.5
 _CONTEXT_BONUS, _CONTEXT_CHARS = 0.3, 40
+#: Characters in a piece of text, and matches in a run.  Work on a match touches one or two of these, not the whole text.
+_PIECE_CHARS, _RUN = 1024, 128
 
 
 def _digits(text: Column) -> Column:
@@ -93,7 +97,10 @@ def _spans(kind: str, rank: int) -> Column:
 
     def span(match: Column, i: Column) -> Column:
         start = F.get(starts, i)
-        near = F.lower(F.substring(F.col("text"), F.greatest(F.lit(1), start + 1 - _CONTEXT_CHARS), F.least(start, F.lit(_CONTEXT_CHARS))))
+        piece = F.floor(start / _PIECE_CHARS).cast("int")
+        around = F.concat(F.coalesce(F.get("pieces", piece - 1), F.lit("")), F.coalesce(F.get("pieces", piece), F.lit("")))
+        before = start - F.greatest(piece - 1, F.lit(0)) * _PIECE_CHARS
+        near = F.lower(F.substring(around, F.greatest(F.lit(1), before + 1 - _CONTEXT_CHARS), F.least(before, F.lit(_CONTEXT_CHARS))))
         score = F.when(near.rlike(CONTEXT[kind]), min(1.0, _BASE_SCORE[kind] + _CONTEXT_BONUS)).otherwise(_BASE_SCORE[kind])
         return F.when(_confirmed(kind, match), F.struct(
             start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match)).alias("end"),
@@ -102,6 +109,25 @@ def _spans(kind: str, rank: int) -> Column:
     return F.filter(F.transform(found, span), lambda x: x.isNotNull() & (x["score"] >= MIN_SCORE))
 
 
+def _running(numbers: Column, first: Column) -> Column:
+    """``first``, and the sum of it and the numbers up to each one but the last."""
+    empty = F.struct(first.alias("sum"), F.array().cast("array<int>").alias("sums"))
+    return F.aggregate(numbers, empty, lambda done, x: F.struct(
+        (done["sum"] + x).alias("sum"), F.array_append(done["sums"], done["sum"]).alias("sums")), lambda done: done["sums"])
+
+
+def _starts(found: Column, gaps: Column) -> Column:
+    """Where each match starts, from the lengths of the matches and of the gaps before them.
+
+    Appending copies an array, so sums are taken within runs of matches and over the runs.
+    """
+    steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, match: gap + F.length(match))
+    runs = F.transform(F.sequence(F.lit(1), F.size(found), F.lit(_RUN)), lambda i: F.slice(steps, i, F.lit(_RUN)))
+    totals = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda a, x: a + x))
+    sums = F.flatten(F.zip_with(runs, _running(totals, F.lit(0)), _running))
+    return F.when(F.size(found) > 0, F.zip_with(sums, F.slice(gaps, F.lit(1), F.size(found)), lambda a, gap: a + gap))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``, ordered by start and kind, for every row of ``docs``.
 
@@ -117,11 +143,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     out = out.withColumns({f"gaps_{k}": F.when(F.size(f"found_{k}") > 0, F.transform(F.split("text", p, -1), F.length))
                            for k, p in PATTERNS.items()})
 
-    def starts(kind: str) -> Column:
-        gaps, empty = F.col(f"gaps_{kind}"), F.struct(F.lit(0).alias("at"), F.lit(0).alias("i"), F.array().cast("array<int>").alias("starts"))
-        return F.aggregate(f"found_{kind}", empty, lambda done, match: F.struct(
-            (done["at"] + F.get(gaps, done["i"]) + F.length(match)).alias("at"), (done["i"] + 1).alias("i"),
-            F.array_append(done["starts"], done["at"] + F.get(gaps, done["i"])).alias("starts")), lambda done: done["starts"])
-
-    out = out.withColumns({f"starts_{k}": starts(k) for k in PATTERNS})
+    out = out.withColumns({f"starts_{k}": _starts(F.col(f"found_{k}"), F.col(f"gaps_{k}")) for k in PATTERNS})
+    any_found = reduce(Column.__or__, [F.size(f"found_{k}") > 0 for k in PATTERNS])
+    out = out.withColumn("pieces", F.when(any_found, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE_CHARS}}}"), F.lit(0))))
     return out.select("doc_id", F.array_sort(F.concat(*[_spans(k, i) for i, k in enumerate(PATTERNS)])).alias("spans"))

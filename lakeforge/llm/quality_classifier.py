@@ -161,7 +161,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     features = materialize(pooled_vectors(docs, word_vectors(docs)), "features")
     known = labels.where(~held_out & F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    sample = known.join(features, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING).toPandas()
+    # Of the hashes' range, a tenth more than the wanted share; so tasks don't each send as many rows as are wanted in all.
+    share = min(1.0, 1.1 * MAX_TRAINING / max(known.count(), 1))
+    likely = known.where(F.xxhash64("doc_id") <= int(share * 2**64) - 2**63 - 1)
+    sample = likely.join(features, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING).toPandas()
     net = train(np.array(sample["features"].tolist(), np.float64), sample["quality"].to_numpy(float))
 
     @pandas_udf("double")
