@@ -87,3 +87,18 @@ def rank_top(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "r
 def with_literals(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Add constant columns."""
     return df.withColumns({k: F.lit(v) for k, v in values.items()})
+
+
+def number_rows(df: DataFrame, col: str, name: str = "row_number") -> DataFrame:
+    """Rows numbered from 1 in order of ``col``, without sorting them all in one task.
+
+    Ranges of ``col`` are numbered apart; one row for each range then tells how
+    many rows come before it.  NULLs come first, and ties in any order.
+    """
+    ranges = df.repartitionByRange(col).withColumn("__range", F.spark_partition_id()).checkpoint()
+    earlier = F.sum("__size").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = (ranges.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
+             .select("__range", F.coalesce(earlier, F.lit(0)).alias("__before")))
+    within = F.row_number().over(Window.partitionBy("__range").orderBy(col))
+    return (ranges.withColumn(name, within).join(F.broadcast(sizes), "__range")
+            .withColumn(name, F.col(name) + F.col("__before")).drop("__range", "__before"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators import changes
+from lakeforge.operators.ordering import number_rows
 from lakeforge.plans import racing
 from lakeforge.session import work_dir
 from lakeforge.sources.tables import table
@@ -165,17 +166,16 @@ def three_day_merge(spark: SparkSession, drivers: DataFrame, times: Sequence[str
     (``floor(n / 4)`` ids each).  Day 1 holds D1 and D2 as stored; day 2
     holds D2 and D3 and day 3 holds D1 and D4, both with upper-cased names.
     A match sets dob, names and ``updated_date``; a new id is inserted with
-    ``created_date``.  The quarter split ranks ids over the whole (fixed
-    size) drivers dimension in one window.
+    ``created_date``.
     """
     n = drivers.count()
     k = n // 4
-    ranked = drivers.select(F.col("driverId").alias("driver_id"), "dob",
-                            F.col("name.forename").alias("forename"),
-                            F.col("name.surname").alias("surname"),
-                            F.row_number().over(Window.orderBy("driverId")).alias("__rank"))
+    names = drivers.select(F.col("driverId").alias("driver_id"), "dob",
+                           F.col("name.forename").alias("forename"),
+                           F.col("name.surname").alias("surname"))
+    ranked = number_rows(names, "driver_id", "__rank")
     ranked = ranked.withColumn("__q", F.floor((F.col("__rank") - 1) / F.lit(max(k, 1))) + 1)
-    ranked = ranked.filter(F.col("__rank") <= 4 * k).cache()
+    ranked = ranked.filter(F.col("__rank") <= 4 * k)
 
     def day(quarters, upper):
         rows = ranked.filter(F.col("__q").isin(quarters)).drop("__rank", "__q")
@@ -192,5 +192,4 @@ def three_day_merge(spark: SparkSession, drivers: DataFrame, times: Sequence[str
                                update={"dob": "dob", "forename": "forename", "surname": "surname"},
                                insert={c: c for c in cols}, now=now)
         target = target.checkpoint(eager=True)
-    ranked.unpersist()
     return target.select(*cols, "created_date", "updated_date")

@@ -100,3 +100,11 @@ def test_scalar_functions(spark):
     assert r["joined"] is None and r["second"] == "b" and r["none"] is None and r["ex"] == "b"
     assert r["ts2"] == datetime(2024, 1, 5, 10, 30) and r["local"] == "2024-01-06 00"
     assert r["later"] == date(2024, 1, 8) and r["f"] == 97.7
+
+
+def test_rows_are_numbered_in_order(spark):
+    values = [None, None, *range(50, 0, -1), 7, 7]
+    rows = O.number_rows(spark.createDataFrame([(v,) for v in values], "x INT"), "x", "n").orderBy("n").collect()
+    assert [r["n"] for r in rows] == list(range(1, len(values) + 1))
+    assert [r["x"] for r in rows] == [None, None, *sorted(values[2:])]
+    assert O.number_rows(spark.createDataFrame([], "x INT"), "x").count() == 0
