@@ -124,11 +124,10 @@ def boost_same_category(sims: DataFrame, categories: DataFrame, factor: float =
 
     ``categories`` has one row per (item, category); an item may have many.
     """
-    cats = categories.select(F.col(item).alias("_i"), F.col(category).alias("_c")).distinct()
-    shared = (sims.select("movie1", "movie2")
-              .join(cats.withColumnRenamed("_i", "movie1"), "movie1")
-              .join(cats.withColumnRenamed("_i", "movie2"), ["movie2", "_c"])
-              .select("movie1", "movie2").distinct().withColumn("_shared", F.lit(True)))
-    out = sims.join(shared, ["movie1", "movie2"], "left")
-    return out.withColumn("score", F.when(F.col("_shared"), F.col("score") * factor)
-                          .otherwise(F.col("score"))).drop("_shared")
+    def of(n: int) -> DataFrame:
+        return categories.groupBy(F.col(item).alias(f"movie{n}")).agg(F.collect_set(category).alias(f"_c{n}"))
+
+    # One row an item, so that the join keeps one row a pair.
+    out = sims.join(of(1), "movie1", "left").join(of(2), "movie2", "left")
+    boosted = F.when(F.arrays_overlap("_c1", "_c2"), F.col("score") * factor).otherwise(F.col("score"))
+    return out.withColumn("score", boosted).select(*sims.columns)
