@@ -35,11 +35,13 @@ def _paths(root: str, parts: list[Row]) -> list[str]:
 
 
 def _replace(spark: SparkSession, root: str, rows: DataFrame, before: Row, batch_id: int, merged: list[Row]) -> Row:
-    """Write ``rows`` as a part in place of the ``merged`` ones, and log it."""
+    """Write ``rows`` as a part in place of the ``merged`` ones, and log it.  Without a row, no part is logged."""
     used = {p["name"] for p in before["parts"]}
     name = next(i for i in range(len(used) + 1) if i not in used)
     rows.write.mode("overwrite").parquet(f"{root}/parts/{name}")
     size = spark.read.schema(rows.schema).parquet(f"{root}/parts/{name}").count()
+    if not size:
+        return before
     parts = [p for p in before["parts"] if p not in merged] + [Row(name=name, row_count=size)]
     log = Row(version=before["version"] + 1, batch_id=batch_id, parts=parts)
     spark.createDataFrame([log], _LOG).coalesce(1).write.mode("overwrite").parquet(f"{root}/log/{log['version'] % 2}")

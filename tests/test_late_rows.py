@@ -72,3 +72,15 @@ def test_shared_categories_keep_one_row_a_pair(spark):
     # No step groups by both movies: pairs aren't multiplied by their categories and then counted once.
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Aggregate \[movie1#\d+L, movie2#", plan)
+
+
+def test_a_batch_holds_all_files_of_an_arrival(spark):
+    bronze, root = work_dir(spark, "t-bronze"), work_dir(spark, "t-gold")
+    # Invoices made up for the test; each delivered file has become eight files of the table.
+    for name in ("first", "second"):
+        (spark.range(80).repartition(8).selectExpr("string(id % 10) CustomerCardNo", "1d TotalAmount", f"'{name}' source_file")
+         .write.mode("append").parquet(bronze))
+    stream = jobs.follow_bronze(spark, bronze, max_arrivals=1)
+    sizes = []
+    jobs.drain(jobs.start(stream, f"{root}/_chk", foreach_batch=lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [80, 80]
