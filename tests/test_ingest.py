@@ -53,6 +53,23 @@ def test_results_deliveries_merge_and_rerun(spark):
     assert rows_of(one_pass) == full
 
 
+def test_deliveries_merged_at_once_write_each_race_range_once(spark, monkeypatch):
+    root = work_dir(spark, "t-ingest-once")
+    raw = f"{root}/raw"
+    # Made-up deliveries: results without an id match no other row, so each delivery keeps its own.
+    _write_results(spark, raw, D1, [_result(1, 10, 100, 25), _result(None, 10, 101, 18), _result(2, 11, 100, 5)])
+    _write_results(spark, raw, D2, [_result(1, 10, 100, 26), _result(None, 10, 101, 18)])
+    writes, publish = [], racing_jobs.changes.publish_partitions
+    monkeypatch.setattr(racing_jobs.changes, "publish_partitions", lambda *a, **k: (writes.append(1), publish(*a, **k)))
+    got = racing_jobs.ingest_feed_all(spark, raw, f"{root}/at-once", "results")
+    assert len(writes) == 1
+    loader = racing_jobs.FeedLoader(spark, raw, f"{root}/one-by-one")
+    for day in (D1, D2):
+        loader.load("results", day)
+    assert got.count() == 4 and got.columns == loader.table("results").columns
+    assert rows_of(got.drop("ingestion_date")) == rows_of(loader.table("results").drop("ingestion_date"))
+
+
 def _dims(spark, root, days):
     every = F.explode(F.array(*[F.lit(d).cast("date") for d in days]))
     circuits = spark.createDataFrame([(1, "c", " Ring ", "Loc", "Land", 1.0, 2.0, None, "u")], schemas.CIRCUITS)
