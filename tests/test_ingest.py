@@ -70,6 +70,17 @@ def test_deliveries_merged_at_once_write_each_race_range_once(spark, monkeypatch
     assert rows_of(got.drop("ingestion_date")) == rows_of(loader.table("results").drop("ingestion_date"))
 
 
+def test_deliveries_looked_through_together_load_as_one_by_one(spark):
+    root = work_dir(spark, "t-ingest-expected")
+    raw = f"{root}/raw"
+    _feeds(spark, raw)
+    together, single = (racing_jobs.FeedLoader(spark, raw, f"{root}/{name}") for name in ("together", "single"))
+    together.expect(["results", "pit_stops"])
+    assert list(together.expected) == ["results"]
+    assert [together.load("results", d) for d in (D1, D2)] == [single.load("results", d) for d in (D1, D2)] == [(6, 4), (2, 5)]
+    assert rows_of(together.table("results").drop("ingestion_date")) == rows_of(single.table("results").drop("ingestion_date"))
+
+
 def _dims(spark, root, days):
     every = F.explode(F.array(*[F.lit(d).cast("date") for d in days]))
     circuits = spark.createDataFrame([(1, "c", " Ring ", "Loc", "Land", 1.0, 2.0, None, "u")], schemas.CIRCUITS)
