@@ -1,5 +1,6 @@
 """Text extraction, tokenisers, log parsing, windows and stream restarts."""
 
+import os
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -204,3 +205,15 @@ def test_messages_land_once_and_again_on_replay(spark, sf0001, tmp_dir):
         assert landed.count() == source.count()
     landed = land_messages(spark, f"{tmp_dir}/in", f"{tmp_dir}/bronze", f"{tmp_dir}/again", since="2019-02-08 00:00:00 UTC")
     assert landed.count() == source.count() + source.where("timestamp >= '2019-02-08'").count()
+
+
+def test_invoice_files_that_arrived_together_are_one_batch(spark, tmp_dir):
+    from lakeforge.streaming import jobs
+    # Made-up invoices, in four files that arrive at once and one that comes later.
+    made = spark.range(40).selectExpr("string(id) InvoiceNumber", "'c' CustomerCardNo", "1D TotalAmount", "array(named_struct('TotalValue', 1D)) InvoiceLineItems")
+    for files in (4, 1):
+        made.repartition(files).write.mode("append").json(f"{tmp_dir}/in")
+        jobs.refresh_lakehouse(spark, f"{tmp_dir}/in", f"{tmp_dir}/tables")
+    assert {r["layer"]: r["amount"] for r in jobs.reconcile_lakehouse(spark, f"{tmp_dir}/tables").collect()} == {"bronze": 80, "silver": 80, "gold": 80}
+    for layer in ("bronze", "silver", "gold"):
+        assert sorted(f for f in os.listdir(f"{tmp_dir}/tables/_chk/{layer}/commits") if f[0] != ".") == ["0", "1"]
