@@ -59,9 +59,14 @@ def adjacency_degrees(df: DataFrame, col: str = "value") -> DataFrame:
             .groupBy("vertex").agg(F.sum("n").cast("bigint").alias("degree")))
 
 
-def degrees(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
-    """Distinct neighbours per vertex; vertices without edges get 0."""
-    deg = edges.groupBy(F.col("src").alias("vertex")).agg(F.count_distinct("dst").alias("degree"))
+def degrees(edges: DataFrame, vertices: DataFrame | None = None, distinct_edges: bool = False) -> DataFrame:
+    """Distinct neighbours per vertex; vertices without edges get 0.
+
+    Where no edge comes twice, ``distinct_edges`` saves telling them apart again:
+    they are counted where they lie, and only the counts are shuffled.
+    """
+    neighbours = F.count("dst") if distinct_edges else F.count_distinct("dst")
+    deg = edges.groupBy(F.col("src").alias("vertex")).agg(neighbours.alias("degree"))
     if vertices is None:
         return deg
     return (vertices.select(F.col(vertices.columns[0]).alias("vertex")).distinct()

@@ -152,6 +152,7 @@ def test_search_through_groups_equals_a_search_of_pairs(spark):
     assert graph.separation(spark, steps, source, 500).first()["hops"] is None
     edges = graph.co_membership_edges(spark.createDataFrame(members, "g BIGINT, v BIGINT"), "g", "v", block=2)
     assert {tuple(r) for r in edges.collect()} == {(a, b) for a in near for b in near[a]}
+    assert {tuple(r) for r in graph.degrees(edges, distinct_edges=True).collect()} == {(a, len(near[a])) for a in near}
 
 
 def test_bfs_against_queue(spark):
