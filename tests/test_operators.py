@@ -179,6 +179,24 @@ def test_bfs_against_queue(spark):
     assert graph.separation(spark, graph.along_edges(df), src, 999, 3).first()["hops"] is None
 
 
+def most_rows(step) -> int:
+    """Most rows that a step of an executed plan gave."""
+    kind = step.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_rows(step.executedPlan())
+    below = [step.plan()] if kind.endswith("QueryStageExec") else [step.children().apply(i) for i in range(step.children().size())]
+    given = step.metrics().get("numOutputRows")
+    return max([given.get().value() if given.isDefined() else 0, *map(most_rows, below)])
+
+
+def test_similarity_forms_no_row_for_each_pair_of_ratings(spark):
+    # Made-up ratings: 40 users rated the same 50 movies, so 49,000 pairs of ratings are of 1,225 pairs of movies.
+    df = spark.range(2000).selectExpr("id DIV 50 AS userID", "id % 50 AS movieID", "CAST(id % 5 + 1 AS INT) AS rating")
+    sims = item_similarity(df, "cosine")
+    assert [r["pairs"] for r in sims.collect()] == [40] * 1225
+    assert most_rows(sims._jdf.queryExecution().executedPlan()) < 10_000
+
+
 def test_similarity_against_brute_force(spark):
     rnd = random.Random(11)
     # Made-up ratings; repeats of (user, movie) included on purpose.
